@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meterlens import session
 from meterlens.models import grouped, pooled
-from meterlens.operators import attacks, evaluation, features
+from meterlens.operators import attacks, clustering, evaluation, features, readings
 from meterlens.plans import profiles as profile_jobs
 from meterlens.plans import readings as reading_jobs
 from meterlens.sources import stores
@@ -45,6 +45,10 @@ def training_samples(
     return smp.withColumn("split", split_col)
 
 
+def _field(name: str):
+    return lambda c: c[name]
+
+
 def metric_columns(models: Sequence[str], kinds=METRICS) -> list[str]:
     return [f"{m}_{short}" for m in models for short, _ in kinds]
 
@@ -121,7 +125,7 @@ def clustered_metrics(
     return per_meter.join(cells, "meter_id").select(
         "meter_id", "n_days", "k", "silhouette",
         F.transform("_cells", lambda c: c["n"]).alias("n_per_k"),
-        *[F.transform("_cells", lambda c, m=m: c[m]).alias(m) for m in names],
+        *[F.transform("_cells", _field(m)).alias(m) for m in names],
     )
 
 
@@ -186,9 +190,7 @@ def detect_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from raw readings: daily profiles (written), valid days,
     clustering per customer and tree detectors per cluster (written)."""
     profiles_path = session.write_table(reading_jobs.daily_profiles(spark, tables_dir), "daily_profiles")
-    from meterlens.operators.readings import valid_days
-
-    genuine = valid_days(spark.read.parquet(profiles_path))
+    genuine = readings.valid_days(spark.read.parquet(profiles_path))
     out = clustered_metrics(genuine, TREE_MODELS)
     out = out.select("meter_id", "n_days", "k", "silhouette", "n_per_k", *metric_columns(TREE_MODELS))
     return spark.read.parquet(session.write_table(out, "readings_clustered_results"))
@@ -227,8 +229,6 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit per-meter detectors and k-means centroids, save both tables, load
     them back and check that scoring and assignment give the same answers.
     One row per meter and model: rows scored and rows that agree."""
-    from meterlens.operators import clustering
-
     genuine = profile_jobs.prepared(spark, tables_dir)
     smp = session.materialize(training_samples(genuine), "training_samples")
     models = grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1)
