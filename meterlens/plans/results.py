@@ -83,6 +83,8 @@ _CLUSTERED = (
     + ", ".join(f"{_nn_list(m)} AS {m}" for m in _M) + " FROM cluster_results"
 )
 
+FLAT_RESULTS_SQL = _FLAT
+
 METRICS_STORE_ROUNDTRIP_SQL = (
     "SELECT coalesce(f.id, c.id) AS id, " + ", ".join(f"f.{m}" for m in _M)
     + ", c.k, c.silhouette, c.n_per_k, " + ", ".join(f"c.{m} AS c_{m}" for m in _M)
