@@ -59,6 +59,16 @@ def is_valid_profile(power: str | Column, hours: int = HOURS, max_zeros: int = 2
     return F.coalesce(complete & few_zeros, F.lit(False))
 
 
+def valid_singleton(power: str | Column, hours: int = HOURS, max_zeros: int = 2) -> Column:
+    """A one-element list holding the profile when it is valid, else empty.
+
+    Exploding it keeps valid rows while evaluating ``power`` once per row: a
+    plain filter on a projected column would be pushed below the projection
+    with the whole ``power`` expression (a parse, say) copied into it.
+    """
+    return F.filter(F.array(_col(power)), lambda p: is_valid_profile(p, hours, max_zeros))
+
+
 def present(power: str | Column) -> Column:
     """The non-NULL, non-NaN elements of a profile."""
     return F.filter(_col(power), lambda x: x.isNotNull() & ~F.isnan(x))

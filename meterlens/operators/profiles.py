@@ -14,7 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlens.functions.arrays import HOURS, is_valid_profile, parse_power_text, statistics_columns
+from meterlens.functions.arrays import (
+    HOURS,
+    is_valid_profile,
+    parse_power_text,
+    statistics_columns,
+    valid_singleton,
+)
 
 PREPARED_COLUMNS = ["meter_id", "day", "power", "mean", "std", "min", "max", "attack", "label"]
 
@@ -81,10 +87,14 @@ def dedupe_sheet_rows(sheets: DataFrame) -> DataFrame:
 def prepare_profiles(sheets: DataFrame) -> DataFrame:
     """Whole preparation: deduplicate, type, validate, keep valid days, add
     statistics and genuine labels. One row per ``(meter_id, day)``."""
-    typed = parse_profile_text(dedupe_sheet_rows(sheets))
+    deduped = dedupe_sheet_rows(sheets)
+    valid = deduped.select(
+        F.col("id").alias("meter_id"),
+        F.to_date("date").alias("day"),
+        F.explode(valid_singleton(parse_power_text("power"))).alias("power"),
+    )
     return (
-        typed.where(is_valid_profile("power"))
-        .withColumns(statistics_columns("power"))
+        valid.withColumns(statistics_columns("power"))
         .withColumns({"attack": F.lit(0), "label": F.lit(0)})
         .select(*PREPARED_COLUMNS)
     )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.functions.arrays import HOURS, is_valid_profile, n_present, statistics_columns
+from meterlens.functions.arrays import HOURS, is_valid_profile, n_present, statistics_columns, valid_singleton
 
 
 def _usable_kw(kw: str = "kw") -> Column:
@@ -199,8 +199,7 @@ def valid_days(profiles: DataFrame) -> DataFrame:
     """Valid days of a profile table, with statistics and genuine labels, in
     the prepared-profile layout."""
     return (
-        profiles.where(is_valid_profile("power"))
-        .select("meter_id", "day", "power")
+        profiles.select("meter_id", "day", F.explode(valid_singleton("power")).alias("power"))
         .withColumns(statistics_columns("power"))
         .withColumns({"attack": F.lit(0), "label": F.lit(0)})
     )
