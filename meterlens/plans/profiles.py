@@ -199,7 +199,7 @@ def pca_features_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pooled.pooled_pca(features.features_28(prepared(spark, tables_dir)), k=10)
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what the
+# Checking SQL (DuckDB, tables as views named after them) stating what the
 # deterministic jobs above return; tests compare each job with it.
 
 _DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"

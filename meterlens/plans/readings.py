@@ -77,7 +77,7 @@ def readings_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what the
+# Checking SQL (DuckDB, tables as views named after them) stating what the
 # deterministic jobs above return; tests compare each job with it.
 
 _USABLE = "kw IS NOT NULL AND NOT isnan(kw)"

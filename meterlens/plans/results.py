@@ -57,7 +57,7 @@ def rollup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return session.materialize(final, "final_results")
 
 
-# Reference SQL (DuckDB, tables as views named after them) stating what the
+# Checking SQL (DuckDB, tables as views named after them) stating what the
 # jobs above return; tests compare each job with it.
 
 _M = tables.METRIC_COLUMNS

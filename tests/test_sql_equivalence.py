@@ -1,4 +1,4 @@
-"""Every deterministic job equals its reference SQL, on the regular tables
+"""Every deterministic job equals its checking SQL, on the regular tables
 and on the small tables with nulls, repeats and repeated keys."""
 
 import os
