@@ -86,14 +86,33 @@ def profile_mean(power: str | Column) -> Column:
 
 
 def profile_std(power: str | Column) -> Column:
-    """Population standard deviation of the present elements (two passes)."""
+    """Population standard deviation of the present elements (two passes).
+
+    The mean rides in the fold's starting value: an outer expression used
+    inside a lambda is evaluated again for every element, a start value once.
+    """
     v = present(power)
     n = F.size(v).cast("double")
-    mean = F.try_divide(array_sum(v), n)
-    sq = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
+    start = F.struct(F.try_divide(array_sum(v), n).alias("mean"), F.lit(0.0).alias("sq"))
+    sq = F.aggregate(
+        v,
+        start,
+        lambda acc, x: F.struct(
+            acc["mean"].alias("mean"),
+            (acc["sq"] + (x - acc["mean"]) * (x - acc["mean"])).alias("sq"),
+        ),
+        lambda acc: acc["sq"],
+    )
     return F.sqrt(F.try_divide(sq, n))
 
 
+def repeat_for(value: Column, like: str | Column) -> Column:
+    """``value`` repeated once per element of ``like``. Pairing an array with
+    this (``zip_with``) hands a per-row value to a lambda after evaluating it
+    once, where a direct reference would be evaluated for every element."""
+    return F.array_repeat(value, F.size(_col(like)))
+
+
 def profile_min(power: str | Column) -> Column:
     return F.array_min(present(power))
 

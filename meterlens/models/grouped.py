@@ -59,6 +59,24 @@ def theft_probability(model: dict, X: np.ndarray) -> np.ndarray:
     return trees.theft_probability(model, X)
 
 
+def fit_partitions(spark) -> int:
+    """How many tasks grouped fits spread over: the session's shuffle
+    partitions, and at least its default parallelism."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into :func:`fit_partitions` tasks.
+
+    A fit is CPU-bound while its input is small in bytes, so adaptive
+    execution would merge the shuffle ahead of ``applyInPandas`` into one or
+    two partitions and run every key's fit in series. An explicit partition
+    count is kept as it is, and the grouped operator reuses this partitioning
+    instead of shuffling again."""
+    return df.repartition(fit_partitions(df.sparkSession), *keys)
+
+
 def _key_fields(df: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
@@ -97,8 +115,8 @@ def kmeans_sweep(
             rows.append([pdf[c].iloc[0] for c in keys] + [k, cost, sil, sizes, C.tolist()])
         return pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return features.select(*keys, *[c for c in ("day", "attack") if c in features.columns], "features") \
-        .groupBy(*keys).applyInPandas(run, schema)
+    inputs = features.select(*keys, *[c for c in ("day", "attack") if c in features.columns], "features")
+    return spread_by_key(inputs, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def kmeans_centroids(
@@ -146,7 +164,7 @@ def cluster_days(
         cluster = np.zeros(len(pdf), dtype=int) if i is None else fits[i][4]
         return pdf.assign(cluster=cluster.astype("int32"), k=np.int32(k), silhouette=sil)
 
-    return samples.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(samples, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def _fit_group(pdf, keys, models, seed, mlp_layers, pca_k):
@@ -228,7 +246,7 @@ def fit_and_score(
             return pd.DataFrame({f: pd.Series(dtype=object) for f in schema.fieldNames()})
         return pd.concat(parts, ignore_index=True)
 
-    return _model_inputs(samples, keys).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(_model_inputs(samples, keys), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def fit_models(
@@ -258,7 +276,7 @@ def fit_models(
         ]
         return pd.DataFrame(rows, columns=schema.fieldNames())
 
-    return _model_inputs(samples, keys).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(_model_inputs(samples, keys), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def score_models(samples: DataFrame, models_table: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -285,8 +303,8 @@ def score_models(samples: DataFrame, models_table: DataFrame, keys: Sequence[str
         return pd.concat(parts, ignore_index=True)
 
     return (
-        _model_inputs(samples, keys).groupBy(*keys)
-        .cogroup(models_table.select(*keys, "model", "status", "params").groupBy(*keys))
+        spread_by_key(_model_inputs(samples, keys), keys).groupBy(*keys)
+        .cogroup(spread_by_key(models_table.select(*keys, "model", "status", "params"), keys).groupBy(*keys))
         .applyInPandas(run, schema)
     )
 
@@ -310,4 +328,5 @@ def pca_features(features: DataFrame, keys: Sequence[str] = ("meter_id",), k: in
         out["features"] = list(Z)
         return out
 
-    return features.select(*keys, *carried, "features").groupBy(*keys).applyInPandas(run, schema)
+    inputs = features.select(*keys, *carried, "features")
+    return spread_by_key(inputs, keys).groupBy(*keys).applyInPandas(run, schema)

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.functions.arrays import HOURS, profile_mean, statistics_columns
+from meterlens.functions.arrays import HOURS, profile_mean, repeat_for, statistics_columns
 from meterlens.functions.draws import uniform_between, uniform_int
 
 DEFAULT_SEED = 42
@@ -56,14 +56,16 @@ def hourly_factors(seed: int, tag: str, hours: int = HOURS) -> Column:
 
 
 def scaled(power: Column, seed: int) -> Column:
-    alpha = scale_factor(seed)
-    return F.transform(power, lambda v: v * alpha)
+    return F.zip_with(power, repeat_for(scale_factor(seed), power), lambda v, alpha: v * alpha)
 
 
 def outage(power: Column, seed: int) -> Column:
     start = outage_start(seed)
-    end = start + outage_duration(seed)
-    return F.transform(power, lambda v, i: F.when((i >= start) & (i < end), F.lit(0.0)).otherwise(v))
+    window = F.struct(start.alias("start"), (start + outage_duration(seed)).alias("end"))
+    zeroed = F.transform(
+        repeat_for(window, power), lambda w, i: (i >= w["start"]) & (i < w["end"])
+    )
+    return F.zip_with(power, zeroed, lambda v, z: F.when(z, F.lit(0.0)).otherwise(v))
 
 
 def hourly_scaled(power: Column, seed: int) -> Column:
@@ -71,8 +73,8 @@ def hourly_scaled(power: Column, seed: int) -> Column:
 
 
 def scaled_mean(power: Column, seed: int) -> Column:
-    mean = profile_mean(power)
-    return F.transform(hourly_factors(seed, "mean", HOURS), lambda f: mean * f)
+    factors = hourly_factors(seed, "mean", HOURS)
+    return F.zip_with(repeat_for(profile_mean(power), factors), factors, lambda mean, f: mean * f)
 
 
 def flat_mean(power: Column) -> Column:
