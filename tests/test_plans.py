@@ -42,3 +42,16 @@ def test_daily_profiles_shuffle_once_with_partial_aggregation(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_avg" in plan
+
+
+def test_grouped_fit_shuffles_once_into_a_fixed_partition_count(spark, sf001):
+    from meterlens.models import grouped
+    from meterlens.plans import detection
+
+    samples = detection.training_samples(profiles.prepared(spark, sf001))
+    df = grouped.fit_and_score(samples, ["meter_id"], ["dtc"])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    n = grouped.fit_partitions(spark)
+    assert "hashpartitioning(meter_id#" in plan
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert df.rdd.getNumPartitions() == n
