@@ -81,17 +81,19 @@ def detect_per_customer(
     kinds=METRICS,
 ) -> DataFrame:
     spark = genuine.sparkSession
-    smp = session.materialize(training_samples(genuine, seed, split), "training_samples")
-    scores = session.materialize(
-        grouped.fit_and_score(smp, ["meter_id"], models, seed=1, mlp_layers=mlp_layers, pca_k=pca_k), "scores"
-    )
-    genuine_days = smp.where(F.col("attack") == 0)
-    result = per_customer(genuine_days, scores, models, kinds)
-    return spark.read.parquet(session.write_table(result, "customer_metrics"))
+    with session.Scratch(spark) as scratch:
+        smp = scratch.materialize(training_samples(genuine, seed, split), "training_samples")
+        scores = scratch.materialize(
+            grouped.fit_and_score(smp, ["meter_id"], models, seed=1, mlp_layers=mlp_layers, pca_k=pca_k), "scores"
+        )
+        genuine_days = smp.where(F.col("attack") == 0)
+        path = session.write_table(per_customer(genuine_days, scores, models, kinds), "customer_metrics")
+    return spark.read.parquet(path)
 
 
 def clustered_metrics(
     genuine: DataFrame,
+    scratch: session.Scratch,
     models: Sequence[str] = TREE_MODELS,
     seed: int = SEED,
     mlp_layers: Sequence[int] = grouped.MLP_LAYERS,
@@ -100,12 +102,13 @@ def clustered_metrics(
     """Cluster each customer's genuine days, then detect per cluster. One row
     per customer: ``k``, ``silhouette``, ``n_per_k`` and a list per metric in
     cluster order (NULL elements where a cluster has no test row or, for the
-    areas, one class)."""
+    areas, one class). The result reads tables of ``scratch``, so write it
+    before the scratch scope ends."""
     with_features = genuine.withColumn("features", features.features_28_column())
-    clustered = session.materialize(grouped.cluster_days(with_features, ["meter_id"]), "clustered_days").drop("features")
-    smp = session.materialize(training_samples(clustered, seed), "clustered_samples")
+    clustered = scratch.materialize(grouped.cluster_days(with_features, ["meter_id"]), "clustered_days").drop("features")
+    smp = scratch.materialize(training_samples(clustered, seed), "clustered_samples")
     keys = ["meter_id", "cluster"]
-    scores = session.materialize(
+    scores = scratch.materialize(
         grouped.fit_and_score(smp, keys, models, seed=1, mlp_layers=mlp_layers), "clustered_scores"
     )
     metrics = wide_metrics(evaluation.evaluate(scores, keys + ["model"]), keys, models, kinds)
@@ -153,37 +156,42 @@ def detect_trees_time_split(spark: SparkSession, tables_dir: str, cutoff: str =
     """Per-customer tree detectors trained before ``cutoff`` and evaluated
     from it on; writes the train and test sample tables and the metrics."""
     genuine = profile_jobs.prepared(spark, tables_dir)
-    smp = session.materialize(training_samples(genuine, SEED, "time", cutoff), "time_samples")
-    session.write_table(smp.where(F.col("split") == "train"), "train_samples")
-    session.write_table(smp.where(F.col("split") == "test"), "test_samples")
-    scores = session.materialize(grouped.fit_and_score(smp, ["meter_id"], TREE_MODELS, seed=1), "time_scores")
-    days = smp.where(F.col("attack") == 0).groupBy("meter_id").agg(
-        F.count_if(F.col("split") == "train").alias("n_train_days"),
-        F.count_if(F.col("split") == "test").alias("n_test_days"),
-    )
-    wide = wide_metrics(evaluation.evaluate(scores, ["meter_id", "model"]), ["meter_id"], TREE_MODELS)
-    result = days.join(wide, "meter_id", "left").select(
-        "meter_id", "n_train_days", "n_test_days", *metric_columns(TREE_MODELS)
-    )
-    return spark.read.parquet(session.write_table(result, "time_split_metrics"))
+    with session.Scratch(spark) as scratch:
+        smp = scratch.materialize(training_samples(genuine, SEED, "time", cutoff), "time_samples")
+        session.write_table(smp.where(F.col("split") == "train"), "train_samples")
+        session.write_table(smp.where(F.col("split") == "test"), "test_samples")
+        scores = scratch.materialize(grouped.fit_and_score(smp, ["meter_id"], TREE_MODELS, seed=1), "time_scores")
+        days = smp.where(F.col("attack") == 0).groupBy("meter_id").agg(
+            F.count_if(F.col("split") == "train").alias("n_train_days"),
+            F.count_if(F.col("split") == "test").alias("n_test_days"),
+        )
+        wide = wide_metrics(evaluation.evaluate(scores, ["meter_id", "model"]), ["meter_id"], TREE_MODELS)
+        result = days.join(wide, "meter_id", "left").select(
+            "meter_id", "n_train_days", "n_test_days", *metric_columns(TREE_MODELS)
+        )
+        path = session.write_table(result, "time_split_metrics")
+    return spark.read.parquet(path)
 
 
 def detect_clustered_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main method: cluster each customer's genuine days, then three tree
     detectors per cluster; writes the clustered results table."""
-    out = clustered_metrics(profile_jobs.prepared(spark, tables_dir), TREE_MODELS)
-    out = out.drop("n_days")
-    return spark.read.parquet(session.write_table(out, "clustered_tree_results"))
+    with session.Scratch(spark) as scratch:
+        out = clustered_metrics(profile_jobs.prepared(spark, tables_dir), scratch, TREE_MODELS)
+        path = session.write_table(out.drop("n_days"), "clustered_tree_results")
+    return spark.read.parquet(path)
 
 
 def detect_clustered_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster each customer's genuine days, then a perceptron
     (28, 50, 10, 2) per cluster, accuracy only."""
-    out = clustered_metrics(
-        profile_jobs.prepared(spark, tables_dir), ["mlp"], kinds=(("acc", "accuracy"),)
-    )
-    out = out.select("meter_id", "k", "silhouette", "n_per_k", F.col("mlp_acc").alias("mlp"))
-    return spark.read.parquet(session.write_table(out, "clustered_mlp_results"))
+    with session.Scratch(spark) as scratch:
+        out = clustered_metrics(
+            profile_jobs.prepared(spark, tables_dir), scratch, ["mlp"], kinds=(("acc", "accuracy"),)
+        )
+        out = out.select("meter_id", "k", "silhouette", "n_per_k", F.col("mlp_acc").alias("mlp"))
+        path = session.write_table(out, "clustered_mlp_results")
+    return spark.read.parquet(path)
 
 
 def detect_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,9 +199,11 @@ def detect_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     clustering per customer and tree detectors per cluster (written)."""
     profiles_path = session.write_table(reading_jobs.daily_profiles(spark, tables_dir), "daily_profiles")
     genuine = readings.valid_days(spark.read.parquet(profiles_path))
-    out = clustered_metrics(genuine, TREE_MODELS)
-    out = out.select("meter_id", "n_days", "k", "silhouette", "n_per_k", *metric_columns(TREE_MODELS))
-    return spark.read.parquet(session.write_table(out, "readings_clustered_results"))
+    with session.Scratch(spark) as scratch:
+        out = clustered_metrics(genuine, scratch, TREE_MODELS)
+        out = out.select("meter_id", "n_days", "k", "silhouette", "n_per_k", *metric_columns(TREE_MODELS))
+        path = session.write_table(out, "readings_clustered_results")
+    return spark.read.parquet(path)
 
 
 def _trained(spark: SparkSession, tables_dir: str, models: Sequence[str]) -> DataFrame:
@@ -262,13 +272,14 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fleet-wide model per type (MLlib), trained on all customers' train
     rows and evaluated on the pooled test rows."""
-    smp = session.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "pooled_samples")
-    n_train = smp.where(F.col("split") == "train").count()
     rows = []
-    for name in pooled.POOLED_MODELS:
-        scored = session.materialize(pooled.fit_and_score(smp, name, 28, seed=1), f"pooled_scores_{name}")
-        acc = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
-        roc, pr = pooled.binary_areas(scored)
-        rows.append((name, n_train, acc["n"], acc["acc"], roc, pr))
+    with session.Scratch(spark) as scratch:
+        smp = scratch.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "pooled_samples")
+        n_train = smp.where(F.col("split") == "train").count()
+        for name in pooled.POOLED_MODELS:
+            scored = scratch.materialize(pooled.fit_and_score(smp, name, 28, seed=1), f"pooled_scores_{name}")
+            acc = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+            roc, pr = pooled.binary_areas(scored)
+            rows.append((name, n_train, acc["n"], acc["acc"], roc, pr))
     schema = "model string, n_train bigint, n_test bigint, accuracy double, auroc double, auprc double"
     return spark.createDataFrame(rows, schema)

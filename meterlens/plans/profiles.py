@@ -173,7 +173,12 @@ def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole clustering job: per meter, sweep k = 2..7, choose k by
     silhouette and report k, silhouette and cluster sizes; writes the report."""
     feats = features.features_28(prepared(spark, tables_dir))
-    sweep = session.materialize(grouped.kmeans_sweep(feats, ["meter_id"], range(2, 8), seed=1), "kmeans_sweep")
+    with session.Scratch(spark) as scratch:
+        sweep = scratch.materialize(grouped.kmeans_sweep(feats, ["meter_id"], range(2, 8), seed=1), "kmeans_sweep")
+        return _write_cluster_report(feats, sweep)
+
+
+def _write_cluster_report(feats: DataFrame, sweep: DataFrame) -> DataFrame:
     chosen = clustering.best_k(sweep, ["meter_id"])
     n_days = feats.groupBy("meter_id").agg(F.count(F.lit(1)).cast("int").alias("_n"))
     report = (

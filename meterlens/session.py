@@ -75,3 +75,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table and read it back, cutting the lineage."""
     path = write_table(df, name)
     return df.sparkSession.read.parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job run, removed when the job is done.
+
+    Jobs cut long lineages by writing intermediate tables (samples, scores)
+    and reading them back; on large inputs these are as big as the inputs.
+    Tables written through ``materialize`` here are removed when the ``with``
+    block ends, after the job has written its own result table. Only folders
+    this object created in this run are removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        path = write_table(df, name)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for p in self.paths:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(conf).delete(path, True)
+        self.paths.clear()
+        return False

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens import session
 from meterlens.functions.arrays import statistics_columns
 from meterlens.models import grouped, kmeans, pooled
 from meterlens.operators import clustering, evaluation, features
@@ -110,7 +111,8 @@ def test_pooled_mllib_path_scores_alike(samples):
 
 
 def test_failing_meters_get_null_metrics(planted):
-    out = {r.meter_id: r for r in detection.clustered_metrics(planted, ["dtc"]).collect()}
+    with session.Scratch(planted.sparkSession) as scratch:
+        out = {r.meter_id: r for r in detection.clustered_metrics(planted, scratch, ["dtc"]).collect()}
     assert out["ONE"].k == 1 and out["ONE"].n_per_k == [1]
     assert sum(out["P0"].n_per_k) == 160 and len(out["P0"].dtc_acc) == out["P0"].k
     assert all(v is None or 0.0 <= v <= 1.0 for v in out["P0"].dtc_auroc)
