@@ -35,6 +35,13 @@ def binned(X: np.ndarray, thr: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(t, X[:, f], side="left") for f, t in enumerate(thr)], axis=1)
 
 
+def bins(X: np.ndarray, max_bins: int = MAX_BINS) -> tuple[list[np.ndarray], np.ndarray]:
+    """Thresholds and bin numbers of ``X``, computed once per fit and shared
+    by all the trees of an ensemble."""
+    thr = thresholds(X, max_bins)
+    return thr, binned(X, thr)
+
+
 def _impurity(kind: str, w, s1, s2):
     with np.errstate(divide="ignore", invalid="ignore"):
         if kind == "gini":
@@ -53,15 +60,16 @@ def grow(
     max_bins: int = MAX_BINS,
     n_features: int | None = None,
     rng: np.random.Generator | None = None,
+    binning: tuple[list[np.ndarray], np.ndarray] | None = None,
 ) -> dict:
     """Grow one tree. ``kind`` is 'gini' (y in {0, 1}, leaf = P(y = 1)) or
     'variance' (leaf = weighted mean of y). ``n_features`` random features are
-    tried at each node when given."""
-    thr = thresholds(X, max_bins)
-    Xb = binned(X, thr)
+    tried at each node when given. ``binning`` is :func:`bins` of ``X``."""
+    thr, Xb = binning if binning is not None else bins(X, max_bins)
     n_feat = X.shape[1]
     n_bins = max(len(t) for t in thr) + 1
     offsets = np.arange(n_feat) * n_bins
+    real_split = np.arange(n_bins - 1)[None, :] < np.array([len(t) for t in thr])[:, None]
     nodes = {"feature": [], "threshold": [], "left": [], "right": [], "value": []}
 
     def new_node(value):
@@ -85,16 +93,15 @@ def grow(
         def hist(v):
             return np.bincount(flat, weights=np.repeat(v[idx], n_feat), minlength=size).reshape(n_feat, n_bins)
 
-        cw, c1, c2 = hist(w).cumsum(1), hist(wy).cumsum(1), hist(wyy).cumsum(1)
+        cw, c1 = hist(w).cumsum(1), hist(wy).cumsum(1)
+        c2 = hist(wyy).cumsum(1) if kind == "variance" else c1
         cnt = np.bincount(flat, minlength=size).reshape(n_feat, n_bins).cumsum(1)
         tw, t1, t2, tn = cw[:, -1:], c1[:, -1:], c2[:, -1:], cnt[:, -1:]
         parent = _impurity(kind, tw[0, 0], t1[0, 0], t2[0, 0])
         lw, l1, l2, ln = cw[:, :-1], c1[:, :-1], c2[:, :-1], cnt[:, :-1]
         rw, r1, r2, rn = tw - lw, t1 - l1, t2 - l2, tn - ln
         gain = parent - (lw / tw) * _impurity(kind, lw, l1, l2) - (rw / tw) * _impurity(kind, rw, r1, r2)
-        ok = (ln >= 1) & (rn >= 1)
-        for f, t in enumerate(thr):
-            ok[f, len(t):] = False
+        ok = (ln >= 1) & (rn >= 1) & real_split
         if n_features is not None and n_features < n_feat:
             allowed = np.zeros(n_feat, dtype=bool)
             allowed[rng.choice(n_feat, n_features, replace=False)] = True
@@ -141,12 +148,13 @@ def fit_random_forest(X, y, seed: int = 0, n_trees: int = 20) -> dict:
     """Trees on Poisson(1) bootstrap weights, ceil(sqrt(d)) features per node."""
     rng = np.random.default_rng(seed)
     k = int(math.ceil(math.sqrt(X.shape[1])))
+    binning = bins(X)
     trees = []
     for _ in range(n_trees):
         w = rng.poisson(1.0, len(y)).astype(float)
         if w.sum() == 0:
             w[:] = 1.0
-        trees.append(grow(X, y.astype(float), w, n_features=k, rng=rng))
+        trees.append(grow(X, y.astype(float), w, n_features=k, rng=rng, binning=binning))
     return {"kind": "rfc", "trees": trees}
 
 
@@ -158,8 +166,9 @@ def fit_gbt(X, y, seed: int = 0, rounds: int = 20, step: float = 0.1) -> dict:
     trees, weights = [], []
     margin = np.zeros(len(y))
     target = signed
+    binning = bins(X)
     for r in range(rounds):
-        tree = grow(X, target, ones, kind="variance")
+        tree = grow(X, target, ones, kind="variance", binning=binning)
         weight = 1.0 if r == 0 else step
         margin = margin + weight * predict_tree(tree, X)
         trees.append(tree)
