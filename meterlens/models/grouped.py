@@ -62,7 +62,8 @@ def theft_probability(model: dict, X: np.ndarray) -> np.ndarray:
 def fit_partitions(spark) -> int:
     """How many tasks grouped fits spread over: the session's shuffle
     partitions, and at least its default parallelism."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    configured = int(setting) if setting.strip().isdigit() else 0
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
