@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -100,9 +100,14 @@ def start(
 def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     """The current profiles: the newest emitted totals of each meter-day.
 
-    Attempts of one batch hold identical rows, so ties on the batch id are
-    resolved arbitrarily without changing the result."""
+    The newest version is the maximum of ``(batch, totals)``, an aggregation
+    combined map-side, so a meter-day updated by many batches never gathers
+    its versions in one task. Attempts of one batch hold identical rows."""
     updates = spark.read.option("basePath", table_path).parquet(table_path).drop("attempt")
-    newest = Window.partitionBy("meter_id", "day").orderBy(F.col("batch").desc())
-    latest = updates.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
+    totals = [c for c in updates.columns if c not in ("meter_id", "day", "batch")]
+    latest = (
+        updates.groupBy("meter_id", "day")
+        .agg(F.max(F.struct("batch", *totals)).alias("_newest"))
+        .select("meter_id", "day", *[F.col(f"_newest.{c}").alias(c) for c in totals])
+    )
     return totals_to_profiles(latest)
