@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.arrays import HOURS, is_valid_profile, n_present, statistics_columns, valid_singleton
@@ -119,30 +119,41 @@ def meter_day_bounds(profiles: DataFrame) -> DataFrame:
 
 def fill_missing_days(profiles: DataFrame, hours: int = HOURS) -> DataFrame:
     """Add an all-NULL profile for every day without a row inside each meter's
-    first-to-last-day range, so each meter has one row per calendar day."""
-    calendar = meter_day_bounds(profiles).select(
-        "meter_id",
-        F.explode(F.sequence("first_day", "last_day", F.expr("interval 1 day"))).alias("day"),
-    )
+    first-to-last-day range, so each meter has one row per calendar day.
+
+    The gap after each present day runs to the meter's next present day
+    (``lead`` over the meter's days), so the missing days are generated from
+    the profiles alone: no second pass over the readings and no join. The
+    window holds one meter's days, a set bounded by the calendar."""
+    by_day = Window.partitionBy("meter_id").orderBy("day")
+    following = F.lead("day").over(by_day)
+    gap = F.when(
+        following > F.date_add("day", 1),
+        F.sequence(F.date_add("day", 1), F.date_sub(following, 1), F.expr("interval 1 day")),
+    ).otherwise(F.array().cast("array<date>"))
     empty = F.array_repeat(F.lit(None).cast("double"), hours)
+    itself = F.struct(F.col("day").alias("day"), F.col("power").alias("power"), F.col("n_hours").alias("n_hours"))
+    missing = F.transform(
+        gap, lambda d: F.struct(d.alias("day"), empty.alias("power"), F.lit(0).alias("n_hours"))
+    )
+    # One row in, the day and its gap out: a single pass, where a union of
+    # the two would compute the profiles twice.
     return (
-        calendar.join(profiles, ["meter_id", "day"], "left")
-        .select(
-            "meter_id",
-            "day",
-            F.coalesce(F.col("power"), empty).alias("power"),
-            F.coalesce(F.col("n_hours"), F.lit(0)).alias("n_hours"),
-        )
+        profiles.select("meter_id", F.concat(F.array(itself), missing).alias("_rows"))
+        .select("meter_id", F.explode("_rows").alias("_r"))
+        .select("meter_id", "_r.day", "_r.power", "_r.n_hours")
     )
 
 
 def trim_edge_days(profiles: DataFrame) -> DataFrame:
-    """Drop each meter's first and last day, which are usually partial."""
-    bounds = meter_day_bounds(profiles)
+    """Drop each meter's first and last day, which are usually partial. One
+    window per meter (its days, bounded by the calendar) gives both ends."""
+    meter = Window.partitionBy("meter_id")
     cols = profiles.columns
     return (
-        profiles.join(bounds, "meter_id")
-        .where((F.col("day") > F.col("first_day")) & (F.col("day") < F.col("last_day")))
+        profiles.withColumn("_first", F.min("day").over(meter))
+        .withColumn("_last", F.max("day").over(meter))
+        .where((F.col("day") > F.col("_first")) & (F.col("day") < F.col("_last")))
         .select(*cols)
     )
 
