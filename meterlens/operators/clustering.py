@@ -89,7 +89,7 @@ def silhouette_scores(assigned: DataFrame, keys: Sequence[str] = ("meter_id",),
     s = (
         F.when(own["n"] <= 1, F.lit(0.0))
         .when((a == 0) & (b == 0), F.lit(0.0))
-        .otherwise((b - a) / F.greatest(a, b))
+        .otherwise(F.try_divide(b - a, F.greatest(a, b)))
     )
     return (
         assigned.join(moments, keys)

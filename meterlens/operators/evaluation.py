@@ -37,9 +37,13 @@ def accuracy(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFram
 
 def _curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
+    hit = (F.col("prediction") == F.col("label")).cast("long")
     steps = scored.groupBy(*keys, "score").agg(
         F.sum(F.col("label")).cast("double").alias("pos"),
         F.sum(1 - F.col("label")).cast("double").alias("neg"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(hit).alias("n_hits"),
+        F.count(hit).alias("n_judged"),
     )
     order = Window.partitionBy(*keys).orderBy(F.col("score").desc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -49,24 +53,28 @@ def _curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("fp", F.sum("neg").over(running))
         .withColumn("all_pos", F.sum("pos").over(whole))
         .withColumn("all_neg", F.sum("neg").over(whole))
-        .withColumn("prec", F.col("tp") / (F.col("tp") + F.col("fp")))
+        .withColumn("prec", F.try_divide(F.col("tp"), F.col("tp") + F.col("fp")))
         .withColumn("prev_prec", F.lag("prec").over(order))
     )
 
 
-def binary_areas(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
-    """``auroc`` and ``auprc`` per key, NULL for a one-class key."""
-    curve = _curve(scored, keys)
+def _area_columns() -> list:
     roc_term = F.col("neg") * (F.col("tp") - F.col("pos") / 2)
     pr_term = (
-        F.col("pos") / F.col("all_pos") * (F.col("prec") + F.coalesce(F.col("prev_prec"), F.col("prec"))) / 2
+        F.try_divide(F.col("pos"), F.col("all_pos"))
+        * (F.col("prec") + F.coalesce(F.col("prev_prec"), F.col("prec"))) / 2
     )
     total_pos, total_neg = F.max("all_pos"), F.max("all_neg")
     two_classes = (total_pos > 0) & (total_neg > 0)
-    return curve.groupBy(*keys).agg(
+    return [
         F.when(two_classes, F.sum(roc_term) / (total_pos * total_neg)).alias("auroc"),
         F.when(two_classes, F.sum(pr_term)).alias("auprc"),
-    )
+    ]
+
+
+def binary_areas(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """``auroc`` and ``auprc`` per key, NULL for a one-class key."""
+    return _curve(scored, keys).groupBy(*keys).agg(*_area_columns())
 
 
 def auroc(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -78,6 +86,12 @@ def auprc(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Accuracy, AUROC and AUPRC per key in one table."""
+    """Accuracy, AUROC and AUPRC per key in one table, from one pass over the
+    scores: the per-score counts of the curve also carry the hits."""
     keys = list(keys)
-    return accuracy(scored, keys).join(binary_areas(scored, keys), keys, "left")
+    judged = F.sum("n_judged")
+    return _curve(scored, keys).groupBy(*keys).agg(
+        F.sum("n_rows").alias("n_scored"),
+        F.when(judged > 0, F.sum("n_hits") / judged).alias("accuracy"),
+        *_area_columns(),
+    )

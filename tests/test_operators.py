@@ -181,6 +181,25 @@ def test_areas_example_and_one_class(spark):
     assert got["N"] == (None, None)
 
 
+def test_evaluate_equals_separate_accuracy_and_areas(spark):
+    rows = [
+        ("A", 0.9, 1, 1), ("A", 0.9, 0, 1), ("A", 0.4, 1, 0), ("A", 0.1, 0, 0), ("A", 0.1, 0, None),
+        ("B", 0.7, 1, 1), ("B", 0.2, 1, 0),
+        ("C", 0.5, 0, None),
+    ]
+    df = spark.createDataFrame(rows, "meter_id string, score double, label int, prediction int")
+    got = {r.meter_id: r for r in evaluation.evaluate(df, ["meter_id"]).collect()}
+    acc = {r.meter_id: r for r in evaluation.accuracy(df).collect()}
+    areas = {r.meter_id: r for r in evaluation.binary_areas(df).collect()}
+    assert set(got) == set(acc) == {"A", "B", "C"}
+    for m, r in got.items():
+        assert r.n_scored == acc[m].n_scored
+        assert r.accuracy == acc[m].accuracy
+        assert (r.auroc, r.auprc) == (areas[m].auroc, areas[m].auprc)
+    assert got["A"].accuracy == 0.5 and got["C"].accuracy is None and got["B"].auroc is None
+    assert got["C"].auroc is None and got["C"].auprc is None
+
+
 def test_areas_match_mllib(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
