@@ -1,18 +1,18 @@
 """Daily profiles kept up to date while readings arrive as a stream.
 
 Readings (``meter_id, ts, kw``, plus any other columns) arrive as files in a
-folder, in any order and batch sizes; a reading may be months late. A
-Structured Streaming aggregation keeps, per ``(meter_id, day)``, the sum and
-count of usable kW per hour in its state store, and in ``update`` mode emits
-the current totals of every meter-day a micro-batch touched. Each batch's
-changed rows are appended to the profile table under their batch id; the
-table is read as the newest version of each meter-day.
-
-No watermark is set on purpose: late rows must still update their day, so
-state is kept for every meter-day (one small row each, the size of the
-profile table itself). Progress and state live in the checkpoint folder, so a
-stopped job restarts where it was and counts no reading twice: a re-run batch
-writes the same rows under the same batch id, and the reader keeps one.
+folder, in any order and batch sizes; a reading may be months late. Each
+micro-batch is aggregated on its own into per-``(meter_id, day)`` partial
+sums and counts of usable kW per hour, appended to the profile table under
+the batch id. Reading the table adds the partials of every batch, so a late
+reading updates its day whenever it comes.
+
+The query keeps no aggregation state: nothing grows with the number of
+meter-days except the table itself, and no watermark has to drop late rows.
+Progress lives in the checkpoint folder, so a stopped job restarts where it
+was. A re-run batch writes its rows again under the same batch id in a new
+attempt folder; the reader keeps one committed attempt per batch, so no
+reading is counted twice.
 """
 
 from __future__ import annotations
@@ -59,10 +59,11 @@ def totals_to_profiles(totals: DataFrame, hours: int = HOURS) -> DataFrame:
     )
 
 
-def _append_batch(table_path: str):
+def _append_batch(table_path: str, hours: int = HOURS):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(target)
+        target = f"{table_path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
+        partials = hourly_totals(batch.select("meter_id", "ts", "kw"), hours)
+        partials.write.mode("errorifexists").parquet(target)
 
     return write
 
@@ -77,7 +78,7 @@ def start(
     schema: T.StructType = READING_SCHEMA,
 ) -> StreamingQuery:
     """Start the job: read Parquet reading files arriving in ``source_path``
-    and upsert changed meter-days into the table at ``table_path``.
+    and append each batch's partial meter-day totals to ``table_path``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs until stopped. Restarting with the same
@@ -88,26 +89,28 @@ def start(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_path)
     writer = (
-        hourly_totals(stream.select("meter_id", "ts", "kw"))
-        .writeStream.outputMode("update")
-        .foreachBatch(_append_batch(table_path))
+        stream.select("meter_id", "ts", "kw")
+        .writeStream.foreachBatch(_append_batch(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current profiles: the newest emitted totals of each meter-day.
-
-    The newest version is the maximum of ``(batch, totals)``, an aggregation
-    combined map-side, so a meter-day updated by many batches never gathers
-    its versions in one task. Attempts of one batch hold identical rows."""
-    updates = spark.read.option("basePath", table_path).parquet(table_path).drop("attempt")
-    totals = [c for c in updates.columns if c not in ("meter_id", "day", "batch")]
-    latest = (
-        updates.groupBy("meter_id", "day")
-        .agg(F.max(F.struct("batch", *totals)).alias("_newest"))
-        .select("meter_id", "day", *[F.col(f"_newest.{c}").alias(c) for c in totals])
+def read_profiles(spark: SparkSession, table_path: str, hours: int = HOURS) -> DataFrame:
+    """The current profiles: every batch's partial totals added up per
+    meter-day.
+
+    A batch written more than once (a retry after a failure) has several
+    committed attempts holding the same rows; the attempt with the smallest
+    id is kept. Both steps are aggregations combined map-side, so a meter-day
+    updated by many batches never gathers its rows in one task."""
+    parts = spark.read.option("basePath", table_path).parquet(table_path)
+    totals = [f"{kind}{h}" for h in range(hours) for kind in ("s", "c")]
+    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    kept = parts.join(chosen, ["batch", "attempt"], "left_semi")
+    summed = kept.groupBy("meter_id", "day").agg(
+        *[F.sum(f"s{h}").alias(f"s{h}") for h in range(hours)],
+        *[F.sum(f"c{h}").alias(f"c{h}") for h in range(hours)],
     )
-    return totals_to_profiles(latest)
+    return totals_to_profiles(summed.select("meter_id", "day", *totals), hours)
