@@ -73,8 +73,8 @@ def hourly_scaled(power: Column, seed: int) -> Column:
 
 
 def scaled_mean(power: Column, seed: int) -> Column:
-    factors = hourly_factors(seed, "mean", HOURS)
-    return F.zip_with(repeat_for(profile_mean(power), factors), factors, lambda mean, f: mean * f)
+    means = F.array_repeat(profile_mean(power), HOURS)
+    return F.zip_with(means, hourly_factors(seed, "mean", HOURS), lambda mean, f: mean * f)
 
 
 def flat_mean(power: Column) -> Column:
