@@ -65,24 +65,18 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> str
 
 
 class Codec:
-    """Encodes texts to ids and back. It is broadcast empty; each Python worker
-    keeps its copy, with the pieces encoded so far, from task to task."""
+    """Encodes texts to ids and back. Each Python worker keeps one, with the pieces
+    encoded so far, from task to task."""
 
     def __init__(self, definition: str, ranks: dict[bytes, int], cache_entries: int = 500_000):
-        self.made_from = (definition, ranks, cache_entries)
-        self.tokenizer = None
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
         self.table = {rank: token for token, rank in ranks.items()}
         self.pieces: dict[str, bytes] = {}
         self.room = cache_entries
 
-    def __reduce__(self):
-        return Codec, self.made_from
-
     def _piece(self, piece: str) -> bytes:
-        if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.made_from[0])
         ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(piece) <= 64 and len(self.pieces) < self.room:
             self.pieces[piece] = ids
@@ -109,7 +103,7 @@ class Codec:
 
 def _shared_codec(docs: DataFrame, ranks_file: str):
     ranks = read_ranks(ranks_file)
-    return docs.sparkSession.sparkContext.broadcast(Codec(tokenizer_json(ranks), ranks))
+    return docs.sparkSession.sparkContext.broadcast({"definition": tokenizer_json(ranks), "ranks": ranks})
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -120,7 +114,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: lis
     shared = _shared_codec(docs, ranks_file)
 
     def start():
-        codec = shared.value
+        codec = common.worker_copy(shared, Codec)
 
         def work(texts: list[str | None]) -> list[list]:
             ids = [codec.encode(t or "") for t in texts]
@@ -136,7 +130,7 @@ def decode_tokens(tokens: DataFrame, ranks_file: str, ids: str = "token_ids", ke
     shared = _shared_codec(tokens, ranks_file)
 
     def start():
-        codec = shared.value
+        codec = common.worker_copy(shared, Codec)
         return lambda rows: [[codec.decode(np.array(r or [], np.int64)) for r in rows]]
 
     return common.add_columns(tokens, ids, "decoded binary", start, keep)
@@ -149,7 +143,7 @@ def round_trip(docs: DataFrame, ranks_file: str, text: str = "text", keep: list[
     shared = _shared_codec(docs, ranks_file)
 
     def start():
-        codec = shared.value
+        codec = common.worker_copy(shared, Codec)
 
         def work(texts: list[str | None]) -> list[list]:
             counts, ids_sha, bytes_sha = [], [], []

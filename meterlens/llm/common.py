@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +31,18 @@ def id_fold(column: str, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string")) % folds
 
 
+def worker_copy(shared: Broadcast, make: Callable[..., object]) -> object:
+    """``make(**values)`` of a broadcast dict, made once per Python worker.
+
+    A worker keeps its copy of a broadcast value from task to task, so caches inside
+    the made object live on as well.
+    """
+    values = shared.value
+    if "_made" not in values:
+        values["_made"] = make(**values)
+    return values["_made"]
+
+
 def add_columns(
     df: DataFrame,
     text: str,
@@ -66,3 +79,29 @@ def add_columns(
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=out_names)
 
     return source.mapInArrow(run, schema)
+
+
+def map_batches(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+    """Turn each Arrow batch of ``df`` into any number of rows with columns ``fields``.
+
+    ``start`` runs once per task and returns the function that gives one list or
+    array per column for a batch.
+    """
+    session.ship_package()
+    schema = StructType.fromDDL(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(schema)
+        work = start()
+        for batch in batches:
+            columns = [pa.array(v, type=f.type) for v, f in zip(work(batch), target, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def byte_texts(column: pa.Array) -> list[bytes]:
+    """A string column's UTF-8 bytes, NULL as empty."""
+    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]

@@ -21,25 +21,18 @@ VOCABULARY = "word_bpe_49k.json"
 class PieceLengths(dict):
     """Piece (UTF-8 bytes) to token count; unknown pieces go to the tokenizer.
 
-    It is broadcast with the frequent pieces in it. Each Python worker keeps its
-    copy from task to task, so a piece is encoded about once per worker; ``room``
-    bounds what the copy gains.
+    Each Python worker keeps one of these from task to task, so a piece is encoded
+    about once per worker; ``room`` bounds what is added to the frequent pieces.
     """
 
     def __init__(self, vocabulary: str, frequent: dict[bytes, int], room: int):
         super().__init__(frequent)
-        self.made_from = (vocabulary, frequent, room)
-        self.limit = len(self) + room
-        self.tokenizer = None
+        from tokenizers import Tokenizer
 
-    def __reduce__(self):
-        return PieceLengths, self.made_from
+        self.limit = len(self) + room
+        self.tokenizer = Tokenizer.from_str(vocabulary)
 
     def __missing__(self, piece: bytes) -> int:
-        if self.tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self.tokenizer = Tokenizer.from_str(self.made_from[0])
         n = len(self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids)
         if len(piece) <= 64 and len(self) < self.limit:
             self[piece] = n
@@ -83,10 +76,11 @@ def count_tokens(
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = f.read()
     sc = docs.sparkSession.sparkContext
-    shared = sc.broadcast(PieceLengths(vocabulary, frequent_lengths(docs, vocabulary, text), cache_entries))
+    frequent = frequent_lengths(docs, vocabulary, text)
+    shared = sc.broadcast({"vocabulary": vocabulary, "frequent": frequent, "room": cache_entries})
 
     def start():
-        lengths = shared.value
+        lengths = common.worker_copy(shared, PieceLengths)
 
         def work(texts: list[bytes | None]) -> list[list]:
             n_bytes = [len(t or b"") for t in texts]
