@@ -122,7 +122,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: lis
 
         return work
 
-    return common.add_columns(docs, text, "token_ids array<long>, token_offsets array<long>", start, keep)
+    return common.add_columns(docs, text, "token_ids array<int>, token_offsets array<int>", start, keep)
 
 
 def decode_tokens(tokens: DataFrame, ranks_file: str, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:

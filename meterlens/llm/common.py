@@ -43,6 +43,16 @@ def worker_copy(shared: Broadcast, make: Callable[..., object]) -> object:
     return values["_made"]
 
 
+def pieces(batch: pa.RecordBatch, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Halves of a batch, and halves of these, until each is small or a single row."""
+    if batch.nbytes <= most_bytes or batch.num_rows < 2:
+        yield batch
+    else:
+        middle = batch.num_rows // 2
+        yield from pieces(batch.slice(0, middle), most_bytes)
+        yield from pieces(batch.slice(middle), most_bytes)
+
+
 def add_columns(
     df: DataFrame,
     text: str,
@@ -50,6 +60,7 @@ def add_columns(
     start: Callable[[], Callable[[list], list[list]]],
     keep: list[str] | None = None,
     as_bytes: bool = False,
+    most_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Append the columns ``fields`` (a DDL list) computed from column ``text``.
 
@@ -71,7 +82,7 @@ def add_columns(
 
         types = [to_arrow_type(f.dataType) for f in added]
         work = start()
-        for batch in batches:
+        for batch in (p for b in batches for p in pieces(b, most_bytes)):
             texts = batch.column(batch.num_columns - 1)
             if as_bytes:
                 texts = texts.cast(pa.binary())
@@ -81,11 +92,13 @@ def add_columns(
     return source.mapInArrow(run, schema)
 
 
-def map_batches(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
+def map_batches(
+    df: DataFrame, fields: str, start: Callable[[], Callable[[pa.RecordBatch], list]], most_bytes: int = 4 << 20
+) -> DataFrame:
     """Turn each Arrow batch of ``df`` into any number of rows with columns ``fields``.
 
     ``start`` runs once per task and returns the function that gives one list or
-    array per column for a batch.
+    array per column for a batch of at most ``most_bytes``, or one row.
     """
     session.ship_package()
     schema = StructType.fromDDL(fields)
@@ -95,7 +108,7 @@ def map_batches(df: DataFrame, fields: str, start: Callable[[], Callable[[pa.Rec
 
         target = to_arrow_schema(schema)
         work = start()
-        for batch in batches:
+        for batch in (p for b in batches for p in pieces(b, most_bytes)):
             columns = [pa.array(v, type=f.type) for v, f in zip(work(batch), target, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
