@@ -24,17 +24,15 @@ def parse_power_text(text: str | Column) -> Column:
     """Type a profile rendered as ``[a, b, ...]`` text as ``array<double>``.
 
     The surrounding brackets are removed and the rest is split on commas. Each
-    token is trimmed; a finite decimal number becomes a double and any other
+    token is trimmed of white space; a finite decimal number becomes a double and any other
     token (``nan``, empty, ``x``, ``1.2.3``, ``None``) becomes NULL. ``[]`` gives
     an empty list and NULL text a NULL list. Order and count are kept.
     """
     inner = F.regexp_replace(_col(text), r"^\s*\[|\]\s*$", "")
-    tokens = F.split(inner, ",")
-    values = F.transform(
-        tokens,
-        lambda t: F.when(F.trim(t).rlike(DECIMAL_TOKEN), F.trim(t).cast("double")),
-    )
-    return F.when(F.trim(inner) == "", F.array().cast("array<double>")).otherwise(values)
+    tokens = F.split(F.regexp_replace(inner, r"^\s+|\s+$|\s*(,)\s*", "$1"), ",")
+    numbers = F.transform(tokens, lambda t: F.when(t.rlike(DECIMAL_TOKEN), t.cast("double")))
+    values = F.transform(numbers, lambda x: F.when(F.abs(x) < float("inf"), x))
+    return F.when(inner.rlike(r"^\s*$"), F.array().cast("array<double>")).otherwise(values)
 
 
 def nan_to_null(c: str | Column) -> Column:

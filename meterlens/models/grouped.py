@@ -184,8 +184,8 @@ def _fit_group(pdf, keys, models, seed, mlp_layers, pca_k):
             continue
         try:
             fitted[name] = (fit_model(name, Xtr, ytr, group_seed(seed, key_values), mlp_layers), "ok")
-        except Exception:
-            fitted[name] = (None, "failed")
+        except Exception as error:
+            fitted[name] = (None, f"failed: {error!r}")
     return key_values, len(train), comps, fitted
 
 

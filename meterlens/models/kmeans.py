@@ -12,8 +12,9 @@ import numpy as np
 
 
 def sq_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
-    d = (X * X).sum(1)[:, None] + (C * C).sum(1)[None, :] - 2.0 * X @ C.T
-    return np.maximum(d, 0.0)
+    """Differences are squared one centre at a time: the expanded form loses the
+    distance between days that differ only by rounding."""
+    return np.stack([((X - c) ** 2).sum(1) for c in C], axis=1)
 
 
 def kmeans_pp(X: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
@@ -38,7 +39,8 @@ def assign(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(X: np.ndarray, k: int, seed: int = 1, max_iter: int = 20, tol: float = 1e-4):
-    """Centroids, assignment and squared distances of a k-means fit."""
+    """Centroids, assignment and squared distances of a k-means fit. A cluster left
+    empty takes the day farthest from its centre."""
     rng = np.random.default_rng(seed)
     C = kmeans_pp(X, k, rng)
     for _ in range(max_iter):
@@ -53,6 +55,12 @@ def fit(X: np.ndarray, k: int, seed: int = 1, max_iter: int = 20, tol: float = 1
         if moved <= tol:
             break
     a, d = assign(X, C)
+    for _ in range(len(C)):
+        empty = np.flatnonzero(np.bincount(a, minlength=len(C)) == 0)
+        if not len(empty) or not d.max() > 0:
+            break
+        C[empty[0]] = X[d.argmax()]
+        a, d = assign(X, C)
     return C, a, d
 
 

@@ -85,7 +85,7 @@ def grow(
     stack.append((root, rows, 0))
     while stack:
         node, idx, depth = stack.pop()
-        if depth >= max_depth or len(idx) < 2:
+        if depth >= max_depth or len(idx) < 2 or not real_split.any():
             continue
         flat = (Xb[idx] + offsets).ravel()
         size = n_feat * n_bins

@@ -38,7 +38,8 @@ def read_meter_files(spark: SparkSession, root: str, pattern: str = FILE_PATTERN
         .csv(f"{root.rstrip('/')}/{pattern}")
     )
     path = F.col("_metadata.file_path")
-    name = F.col("_metadata.file_name")
+    # File names arrive percent-encoded; a plus sign stands for itself there.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return raw.where(F.col("ts").isNotNull()).select(
         F.regexp_extract(name, r"^([^_]*)", 1).alias("meter_id"),
         "ts",

@@ -58,6 +58,8 @@ def write_profile_csv(profiles: DataFrame, path: str) -> str:
         .option("header", "true")
         .option("quoteAll", "false")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
     return path

@@ -2,17 +2,16 @@
 
 Readings (``meter_id, ts, kw``, plus any other columns) arrive as files in a
 folder, in any order and batch sizes; a reading may be months late. Each
-micro-batch is aggregated on its own into per-``(meter_id, day)`` partial
-sums and counts of usable kW per hour, appended to the profile table under
-the batch id. Reading the table adds the partials of every batch, so a late
-reading updates its day whenever it comes.
-
-The query keeps no aggregation state: nothing grows with the number of
-meter-days except the table itself, and no watermark has to drop late rows.
-Progress lives in the checkpoint folder, so a stopped job restarts where it
-was. A re-run batch writes its rows again under the same batch id in a new
-attempt folder; the reader keeps one committed attempt per batch, so no
-reading is counted twice.
+micro-batch is summed into usable kW and counts per hour of its meter-days, and
+merged into the profile table: the months it touches are written anew, with the
+other months left as they are.
+
+A batch counts once its commit marker is complete. The marker names the folder
+of every month, so readers see whole batches only. A batch that stopped half-way
+runs again from the last committed state; one that had committed is skipped. The
+query keeps no aggregation state and no watermark drops late rows. Replaced month
+folders stay on disk for readers that still use them. A table belongs to one
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -59,11 +58,47 @@ def totals_to_profiles(totals: DataFrame, hours: int = HOURS) -> DataFrame:
     )
 
 
-def _append_batch(table_path: str, hours: int = HOURS):
+def _commits(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Folders of the completed commit markers by batch id."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/commits/*/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [f.getPath().getParent().toString() for f in found]
+    return {int(f.rsplit("/batch-", 1)[1].split("/")[0]): f for f in sorted(folders, reverse=True)}
+
+
+def _months(spark: SparkSession, commits: dict[int, str]) -> dict[str, str]:
+    """The current folder of every month, from the newest commit."""
+    if not commits:
+        return {}
+    return dict(spark.read.schema("month string, folder string").parquet(commits[max(commits)]).collect())
+
+
+def _sum_totals(parts: DataFrame, keys: list[str], hours: int) -> DataFrame:
+    names = [f"{kind}{h}" for h in range(hours) for kind in ("s", "c")]
+    return parts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
+
+
+def _merge_batch(table_path: str, hours: int = HOURS):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table_path}/batch={batch_id}/attempt=a{uuid.uuid4().hex}"
-        partials = hourly_totals(batch.select("meter_id", "ts", "kw"), hours)
-        partials.write.mode("errorifexists").parquet(target)
+        spark = batch.sparkSession
+        commits = _commits(spark, table_path)
+        if batch_id in commits:
+            return
+        months = _months(spark, commits)
+        attempt = uuid.uuid4().hex
+        new = hourly_totals(batch.select("meter_id", "ts", "kw"), hours).withColumn("month", F.date_format("day", "yyyy-MM"))
+        new.write.partitionBy("month").parquet(f"{table_path}/changes/{attempt}")
+        changes = spark.read.schema(new.schema).parquet(f"{table_path}/changes/{attempt}")
+        touched = [r.month for r in changes.select("month").distinct().collect()]
+        before = [months[m] for m in touched if m in months]
+        if before:
+            stored = spark.read.schema(new.drop("month").schema).parquet(*before)
+            changes = changes.unionByName(stored.withColumn("month", F.date_format("day", "yyyy-MM")))
+        merged = _sum_totals(changes, ["meter_id", "day", "month"], hours)
+        merged.write.partitionBy("month").parquet(f"{table_path}/profiles/{attempt}")
+        months |= {m: f"{table_path}/profiles/{attempt}/month={m}" for m in touched}
+        listed = spark.createDataFrame(sorted(months.items()), "month string, folder string")
+        listed.coalesce(1).write.parquet(f"{table_path}/commits/batch-{batch_id}/{attempt}")
 
     return write
 
@@ -78,7 +113,7 @@ def start(
     schema: T.StructType = READING_SCHEMA,
 ) -> StreamingQuery:
     """Start the job: read Parquet reading files arriving in ``source_path``
-    and append each batch's partial meter-day totals to ``table_path``.
+    and merge each batch into the profile table at ``table_path``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs until stopped. Restarting with the same
@@ -90,7 +125,7 @@ def start(
     stream = reader.parquet(source_path)
     writer = (
         stream.select("meter_id", "ts", "kw")
-        .writeStream.foreachBatch(_append_batch(table_path))
+        .writeStream.foreachBatch(_merge_batch(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -98,19 +133,9 @@ def start(
 
 
 def read_profiles(spark: SparkSession, table_path: str, hours: int = HOURS) -> DataFrame:
-    """The current profiles: every batch's partial totals added up per
-    meter-day.
-
-    A batch written more than once (a retry after a failure) has several
-    committed attempts holding the same rows; the attempt with the smallest
-    id is kept. Both steps are aggregations combined map-side, so a meter-day
-    updated by many batches never gathers its rows in one task."""
-    parts = spark.read.option("basePath", table_path).parquet(table_path)
-    totals = [f"{kind}{h}" for h in range(hours) for kind in ("s", "c")]
-    chosen = parts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    kept = parts.join(chosen, ["batch", "attempt"], "left_semi")
-    summed = kept.groupBy("meter_id", "day").agg(
-        *[F.sum(f"s{h}").alias(f"s{h}") for h in range(hours)],
-        *[F.sum(f"c{h}").alias(f"c{h}") for h in range(hours)],
-    )
-    return totals_to_profiles(summed.select("meter_id", "day", *totals), hours)
+    """The profile table after the last committed batch, one row per meter-day."""
+    folders = list(_months(spark, _commits(spark, table_path)).values())
+    kinds = ", ".join(f"s{h} double, c{h} long" for h in range(hours))
+    rows = spark.read.schema(f"meter_id string, day date, {kinds}")
+    totals = rows.parquet(*folders) if folders else spark.createDataFrame([], f"meter_id string, day date, {kinds}")
+    return totals_to_profiles(totals, hours)

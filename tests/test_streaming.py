@@ -70,13 +70,18 @@ def test_streamed_profiles_equal_the_batch_job(spark):
     assert _same(got, want)
     assert got[("M1", dt.date(2016, 3, 1))][0][0] == 3.0
 
-    # A retried batch leaves a second committed attempt with the same rows.
+    # A committed batch that runs again changes nothing; one that stopped before its
+    # marker was complete isn't read, and its re-run counts once.
+    merge = streaming._merge_batch(table)
+    merge(spark.createDataFrame(WAVE_2, SCHEMA), 1)
     root = table.removeprefix("file:")
-    batch_dir = sorted(d for d in os.listdir(root) if d.startswith("batch="))[0]
-    first = sorted(os.listdir(f"{root}/{batch_dir}"))[0]
-    shutil.copytree(f"{root}/{batch_dir}/{first}", f"{root}/{batch_dir}/attempt=b-retry")
+    half_done = f"{root}/commits/batch-2/stopped"
+    shutil.copytree(f"{root}/commits/batch-0", half_done, ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
     again = _as_dict(streaming.read_profiles(spark, table).select("meter_id", "day", "power", "n_hours"))
     assert _same(again, want)
+    merge(spark.createDataFrame([("M1", _t(1, 0, 50), 7.0)], SCHEMA), 2)
+    later = _as_dict(streaming.read_profiles(spark, table).select("meter_id", "day", "power", "n_hours"))
+    assert later[("M1", dt.date(2016, 3, 1))][0][0] == 4.0 and len(later) == len(want)
 
 
 def test_late_rows_need_no_state(spark):
