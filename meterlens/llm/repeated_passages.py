@@ -25,6 +25,7 @@ from meterlens.session import Scratch, materialize
 WINDOW = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
+BATCH_BYTES = 32 << 20
 ANCHOR = WINDOW - PERIOD + 1
 SETTLED = np.uint64(0x9E3779B97F4A7C15)
 FACTORS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
@@ -93,20 +94,26 @@ def _anchors(batch: pa.RecordBatch, hashes: WordHashes) -> list:
     settled[order] = repeats | ~first
     spread = order[~first]
     key[spread] = _scatter(doc[spread], at[spread])
-    return [key.view(np.int64), doc, at.astype(np.int32), settled]
+    return [doc, key.view(np.int64), (at * 2 + settled).astype(np.int32)]
 
 
 def repeated_anchors(texts: DataFrame) -> DataFrame:
-    """Per document (``doc``), the positions (``anchors``) of anchors that occur twice."""
+    """Per document (``doc``), the positions (``anchors``) of anchors that occur twice.
+
+    Columns that repeat from row to row come first and few fields are used, as rows then
+    compress to little more than their hash when they are shuffled. ``place`` is twice
+    the position, plus 1 for a settled anchor.
+    """
 
     def start():
         hashes = WordHashes()
         return lambda batch: _anchors(batch, hashes)
 
-    found = common.map_batches(texts, "key long, doc long, at int, settled boolean", start)
-    same = Window.partitionBy("key").orderBy("doc", "at")
-    twice = F.col("settled") | F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()
-    return found.withColumn("twice", twice).where("twice").groupBy("doc").agg(F.collect_list("at").alias("anchors"))
+    found = common.map_batches(texts, "doc long, key long, place int", start, BATCH_BYTES)
+    same = Window.partitionBy("key").orderBy("doc", "place")
+    twice = (F.col("place") % 2 == 1) | F.lag("place").over(same).isNotNull() | F.lead("place").over(same).isNotNull()
+    repeated = found.withColumn("twice", twice).where("twice")
+    return repeated.groupBy("doc").agg(F.collect_list(F.shiftright("place", 1)).alias("anchors"))
 
 
 def _windows(batch: pa.RecordBatch, hashes: WordHashes) -> list:
@@ -145,25 +152,30 @@ def _windows(batch: pa.RecordBatch, hashes: WordHashes) -> list:
     last = np.append(head[1:], len(done))[: len(head)] - 1
     runs = a[last] - a[head] + 1 if len(head) else np.empty(0, np.int64)
     is_open = ~later
-    spread = _scatter(d[head], a[head])
+    places = np.concatenate([at[is_open], a[head]]) << 32
+    places[: is_open.sum()] |= (check[is_open] >> np.uint64(32)).astype(np.int64)
     return [
-        np.concatenate([key[is_open], spread]).view(np.int64),
-        np.concatenate([check[is_open], spread]).view(np.int64),
         np.concatenate([doc[is_open], d[head]]),
-        np.concatenate([at[is_open], a[head]]).astype(np.int32),
         np.concatenate([np.zeros(is_open.sum(), np.int64), runs]).astype(np.int32),
+        np.concatenate([key[is_open], _scatter(d[head], a[head])]).view(np.int64),
+        places,
     ]
 
 
 def repeated_windows(packed: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Per document, ``spans`` of starts (``at``, ``size``) of windows seen earlier."""
+    """Per document, ``spans`` of starts (``at``, ``size``) of windows seen earlier.
+
+    Windows are compared by 96 bits of hash: ``key`` and the lower half of ``place``,
+    whose upper half is the position.
+    """
 
     def start():
         hashes = WordHashes()
         return lambda batch: _windows(batch, hashes)
 
     near = packed.join(anchors, "doc").select("doc", "packed", "anchors")
-    found = common.map_batches(near, "key long, check long, doc long, at int, size int", start)
+    found = common.map_batches(near, "doc long, size int, key long, place long", start, BATCH_BYTES).repartition("key")
+    found = found.withColumn("check", F.expr("place & 4294967295")).withColumn("at", F.shiftright("place", 32).cast("int"))
     same = Window.partitionBy("key", "check").orderBy("doc", "at")
     seen = found.withColumn("first", F.first(F.struct("doc", "at")).over(same))
     later = (F.col("size") > 0) | (F.struct("doc", "at") != F.col("first"))
