@@ -148,9 +148,9 @@ def fit_quality(
     per row. Calibration counts labels on a grid of raw scores in steps of 0.002, so
     its size doesn't depend on the number of rows.
     """
-    moments = labelled.select(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("stats")).alias("m")).first()
-    if moments.m is None or not moments.m["count"]:
+    if labelled.isEmpty():
         return None
+    moments = labelled.select(Summarizer.metrics("mean", "std", "count").summary(array_to_vector("stats")).alias("m")).first()
     features = FourierFeatures(moments.m.mean.toArray(), moments.m.std.toArray(), n_features, width, seed)
     gram, target = normal_equations(labelled, features)
     penalty = np.eye(len(gram)) * (ridge * moments.m["count"])
