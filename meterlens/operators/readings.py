@@ -214,3 +214,23 @@ def valid_days(profiles: DataFrame) -> DataFrame:
         .withColumns(statistics_columns("power"))
         .withColumns({"attack": F.lit(0), "label": F.lit(0)})
     )
+
+
+def is_usable(ts: str = "ts", kw: str = "kw") -> Column:
+    """True for a reading line with a time and a finite value, else false."""
+    return F.coalesce(F.col(ts).isNotNull() & (F.abs(F.col(kw)) < float("inf")), F.lit(False))
+
+
+def consolidate(lines: DataFrame) -> DataFrame:
+    """One row per meter and time from usable landed lines: the line loaded last wins,
+    then the greatest file name, then the greatest value. ``n_lines`` counts the lines
+    and ``corrected`` tells whether they disagree."""
+    return (
+        lines.groupBy("meter_id", "ts")
+        .agg(
+            F.max(F.struct("loaded_at", "source_file", "kw")).alias("last"),
+            F.count(F.lit(1)).alias("n_lines"),
+            (F.min("kw") != F.max("kw")).alias("corrected"),
+        )
+        .select("meter_id", "ts", "last.kw", "last.source_file", "last.loaded_at", "n_lines", "corrected")
+    )

@@ -108,6 +108,24 @@ def best_of_metrics(clustered: DataFrame, flat: DataFrame) -> DataFrame:
     )
 
 
+def clustering_gain(clustered: DataFrame, flat: DataFrame) -> DataFrame:
+    """Per metric, the size-weighted clustered values against the flat ones, over the
+    customers that have both as finite numbers. Always one row per metric."""
+    both = weighted_metrics(clustered).join(clean_flat(flat), "id")
+
+    def compared(metric: str) -> Column:
+        with_clusters, without = F.col(f"{metric}_agg"), F.col(metric)
+        finite = (F.abs(with_clusters) < float("inf")) & (F.abs(without) < float("inf"))
+        gain = F.when(finite, with_clusters - without)
+        return F.struct(
+            F.lit(metric).alias("metric"), F.count(gain).alias("n"),
+            F.avg(F.when(finite, with_clusters)).alias("mean_clustered"), F.avg(F.when(finite, without)).alias("mean_flat"),
+            F.avg(gain).alias("mean_gain"), F.count_if(gain > 1e-9).alias("n_better"), F.count_if(gain < -1e-9).alias("n_worse"),
+        )
+
+    return both.agg(F.array(*map(compared, METRIC_COLUMNS)).alias("rows")).select(F.inline("rows"))
+
+
 def rollup_results(clustered: DataFrame, flat: DataFrame) -> DataFrame:
     """Final per-customer results: weighted clustered metrics with fallback,
     with ``k``, ``silhouette``, ``n_per_k`` and the total genuine days."""

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from meterlens import session
 from meterlens.models import grouped, pooled
-from meterlens.operators import attacks, clustering, evaluation, features, readings
+from meterlens.operators import attacks, clustering, evaluation, features, readings, results
 from meterlens.plans import profiles as profile_jobs
 from meterlens.plans import readings as reading_jobs
 from meterlens.sources import stores
@@ -194,6 +194,17 @@ def detect_clustered_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def rollup_mlp_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustered perceptron job with one accuracy per customer, its clusters'
+    accuracies weighted by their days; NULL if any cluster has none."""
+    found = detect_clustered_mlp(spark, tables_dir)
+    rolled = found.select(
+        "meter_id", F.aggregate("n_per_k", F.lit(0).cast("long"), lambda total, n: total + n).alias("n_days"),
+        "k", "silhouette", "n_per_k", "mlp", results.weighted_value(F.col("n_per_k"), F.col("mlp")).alias("mlp_acc"),
+    )
+    return session.materialize(rolled, "mlp_results")
+
+
 def detect_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end from raw readings: daily profiles (written), valid days,
     clustering per customer and tree detectors per cluster (written)."""
@@ -207,8 +218,10 @@ def detect_from_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, tables_dir: str, models: Sequence[str]) -> DataFrame:
-    smp = session.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "training_samples")
-    return grouped.fit_models(smp, ["meter_id"], models, seed=1).select("meter_id", "model", "n_train", "status")
+    with session.Scratch(spark) as scratch:
+        smp = scratch.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "training_samples")
+        fitted = session.materialize(grouped.fit_models(smp, ["meter_id"], models, seed=1), "models")
+    return fitted.select("meter_id", "model", "n_train", "status")
 
 
 def train_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,20 +243,22 @@ def train_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the three tree detectors per meter into a models table, then score
     the held-out samples from that table."""
-    smp = session.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "training_samples")
-    models = session.materialize(grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1), "models")
-    return grouped.score_models(smp, models, ["meter_id"])
+    with session.Scratch(spark) as scratch:
+        smp = scratch.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "training_samples")
+        models = session.materialize(grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1), "models")
+        return session.materialize(grouped.score_models(smp, models, ["meter_id"]), "profile_scores")
 
 
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit per-meter detectors and k-means centroids, save both tables, load
-    them back and check that scoring and assignment give the same answers.
+    them back and check that scoring and assignment give the same answers as the
+    fitted models did before they were saved.
     One row per meter and model: rows scored and rows that agree."""
     genuine = profile_jobs.prepared(spark, tables_dir)
     smp = session.materialize(training_samples(genuine), "training_samples")
     models = grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1)
     models_path = stores.write_models(models, session.new_table_path(spark, "models"))
-    before = session.materialize(grouped.score_models(smp, spark.read.parquet(models_path), ["meter_id"]), "scores")
+    before = session.materialize(grouped.score_models(smp, models, ["meter_id"]), "scores")
     after = grouped.score_models(smp, stores.read_models(spark, models_path), ["meter_id"])
     keys = ["meter_id", "day", "attack", "model"]
     trees = (
@@ -257,7 +272,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = features.features_28(genuine)
     centroids = grouped.kmeans_centroids(feats, ["meter_id"], k=3, seed=1)
     centroids_path = stores.write_models(centroids, session.new_table_path(spark, "kmeans_models"))
-    fresh = clustering.assign_clusters(feats, spark.read.parquet(centroids_path))
+    fresh = clustering.assign_clusters(feats, centroids)
     reloaded = clustering.assign_clusters(feats, stores.read_models(spark, centroids_path))
     km = (
         fresh.select("meter_id", "day", F.col("cluster").alias("c1"))

@@ -30,6 +30,14 @@ def daily_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_profiles(raw(spark, tables_dir))
 
 
+def consolidate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trusted value per meter and time; writes the consolidated readings and,
+    apart from them, a quarantine table with every unusable line."""
+    lines = tables.readings(spark, tables_dir)
+    session.write_table(lines.where(~ops.is_usable()), "quarantined_lines")
+    return session.materialize(ops.consolidate(lines.where(ops.is_usable())), "consolidated_readings")
+
+
 def daily_profiles_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fill_missing_days(ops.daily_profiles(raw(spark, tables_dir)))
 

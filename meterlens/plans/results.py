@@ -51,6 +51,10 @@ def missing_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.missing_metrics(_flat(spark, tables_dir))
 
 
+def clustering_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.clustering_gain(_clustered(spark, tables_dir), _flat(spark, tables_dir))
+
+
 def rollup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole roll-up job; writes the final results table."""
     final = ops.rollup_results(_clustered(spark, tables_dir), _flat(spark, tables_dir))
