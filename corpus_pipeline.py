@@ -10,7 +10,6 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlens.llm import byte_bpe, common, decontamination, language, secret_scan, simhash
 from meterlens.session import Scratch, materialize

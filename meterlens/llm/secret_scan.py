@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from meterlens.llm import common
 from meterlens.session import Scratch, materialize
 
-KEY = r"[A-Za-z0-9+/_=\-]"
-CANDIDATE = (
-    r"(?<!\S)((?:\S{1,60}\s{1,4}){0,3}?\S{0,40}?)(?<!" + KEY + r")((?=[A-Za-z+/_=\-]{0,200}[0-9])" + KEY + r"{16,4096})"
-)
+KEY = r"[A-Za-z0-9+/_\-]"
+#: Where a run of at least 16 key characters ends, and such a run with a digit at the end of a piece.
+RUN_END = rf"(?!{KEY})(?<={KEY}{{16}})"
+CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_\-]*+[0-9]){KEY}{{16,}}+\z"
+LAST_WORDS = r"(?:\S+\s+){0,3}\S*\z"
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
 HARMLESS_WORDS = r"(?i)(hash|commit|sha\d*|md5|checksum|digest|uuid|guid|revision|version|card|iban|phone|isbn|order|invoice)"
 #: Words that mark placeholders, and parts of addresses and identifiers.
@@ -32,15 +33,25 @@ SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|docs?/|readme|mock)"
 FEATURES = 12
 
 
+def _text_key(doc_id: str, text: str) -> Column:
+    """Joins findings to their text, also where ids are missing or repeated."""
+    return F.xxhash64(doc_id, text)
+
+
 def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path: str = "source") -> DataFrame:
-    """One row per distinct candidate of a document: ``doc_id, path, before, candidate``.
+    """One row per distinct candidate of a document: ``doc_id, text_key, path, candidate,
+    before``.
 
-    NULL texts have none. Repeated documents repeat their candidates.
+    Texts are cut after each long run of key characters, so every candidate ends a piece
+    of its own, however close to the next. NULL texts have none. Identical rows count once.
     """
-    found = F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode(found).alias("hit"))
-    parts = rows.select("doc_id", "path", *(F.regexp_extract("hit", CANDIDATE, i).alias(n) for i, n in ((1, "before"), (2, "candidate"))))
-    return parts.groupBy("doc_id", "path", "candidate").agg(F.min("before").alias("before"))
+    pieces = docs.select(
+        F.col(doc_id).alias("doc_id"), _text_key(doc_id, text).alias("text_key"),
+        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode(F.split(text, RUN_END)).alias("piece"),
+    )
+    found = pieces.where(F.col("piece").rlike(CANDIDATE)).withColumn("candidate", F.regexp_extract("piece", CANDIDATE, 0))
+    near = F.substring("piece", -(F.length("candidate") + 80), F.lit(80))
+    return found.groupBy("doc_id", "text_key", "path", "candidate").agg(F.min(F.regexp_extract(near, LAST_WORDS, 0)).alias("before"))
 
 
 def describe() -> Column:
@@ -111,10 +122,10 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFra
     """``docs`` with every confirmed secret in ``text`` replaced by ``mark``, and
     ``n_chars`` set to the new length. Columns and all other documents stay as they are.
     """
-    secrets = found.where("is_secret").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("candidate").alias("_secrets"))
+    secrets = found.where("is_secret").groupBy(F.col("text_key").alias("_key")).agg(F.collect_set("candidate").alias("_secrets"))
     longest = F.expr("array_sort(_secrets, (a, b) -> length(b) - length(a))")
     clean = F.aggregate(longest, F.col("text"), lambda t, s: F.replace(t, s, F.lit(mark)))
-    joined = docs.join(secrets, F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.join(secrets, _text_key("doc_id", "text") == F.col("_key"), "left")
     text = F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.when(F.col("_secrets").isNotNull(), F.char_length(clean).cast("long")).otherwise(F.col("n_chars"))}
     return joined.select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns))

@@ -166,3 +166,16 @@ def test_secrets_are_masked_and_numbers_stay(spark, scratch):
     assert all(clean[i] == 'set token = "[SECRET]" now' for i in range(20)) and len(clean) == 42
     assert all(clean[100 + i] == rows[20 + i][1] for i in range(20)) and clean[300] is None
     assert secret_scan.scan(docs.limit(0), scratch).count() == 0
+
+
+def test_every_candidate_of_a_text_is_found(spark, scratch):
+    # Made-up keys: without spaces, two in one word, deep inside a long word, and without an id.
+    keys = [hashlib.sha1(b"key %d" % i).hexdigest() for i in range(5)]
+    rows = [(1, f"api_key={keys[0]}&token={keys[1]}"), (2, "[" * 5000 + f'"secret":"{keys[2]}"'), (None, f"token: {keys[3]}"), (None, f"token={keys[4]}==")]
+    rows += [(9, "x" * 40_000), (10, "short1 word"), (11, "card 4000123412341234 paid")]
+    docs = spark.createDataFrame([(i, t, None, 0) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    found = {r.candidate: r.before for r in secret_scan.candidates(docs).collect()}
+    assert set(found) == {*keys, "4000123412341234"}
+    assert found[keys[0]] == "api_key=" and found[keys[1]] == "&token=" and found[keys[3]] == "token: "
+    texts = {r.text for r in secret_scan.redact(docs, secret_scan.scan(docs, scratch)).collect()}
+    assert {"api_key=[SECRET]&token=[SECRET]", "token: [SECRET]", "token=[SECRET]==", "card 4000123412341234 paid", "x" * 40_000} <= texts
