@@ -145,10 +145,16 @@ def cluster_days(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
+    pca_k: int | None = None,
+    train_only: bool = False,
 ) -> DataFrame:
     """Cluster each key's days with the best k of a sweep and add ``cluster``,
     ``k`` and ``silhouette`` to every row (k = 1, cluster 0 and a NULL
-    silhouette when no k has a positive silhouette). Rows need ``features``."""
+    silhouette when no k has a positive silhouette). Rows need ``features``.
+
+    ``pca_k`` clusters by that many principal components of the key's days. With
+    ``train_only``, clusters are fitted on days whose ``split`` is 'train', and the
+    others join the nearest centroid."""
     ship_package()
     keys, ks = list(keys), list(ks)
     schema = T.StructType(list(samples.schema.fields) + [
@@ -160,21 +166,24 @@ def cluster_days(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
         X = matrix(pdf["features"])
-        fits = kmeans.sweep(X, ks, seed, max_iter, tol)
+        if pca_k:
+            X = pca.project(X, pca.fit(X, pca_k, varying=True))
+        known = X[(pdf["split"] == "train").to_numpy()] if train_only else X
+        fits = kmeans.sweep(known, ks, seed, max_iter, tol) if len(known) else []
         k, sil, i = kmeans.choose(fits)
-        cluster = np.zeros(len(pdf), dtype=int) if i is None else fits[i][4]
+        cluster = np.zeros(len(pdf), dtype=int) if i is None else kmeans.assign(X, fits[i][3])[0]
         return pdf.assign(cluster=cluster.astype("int32"), k=np.int32(k), silhouette=sil)
 
     return spread_by_key(samples, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
-def _fit_group(pdf, keys, models, seed, mlp_layers, pca_k):
+def _fit_group(pdf, keys, models, seed, mlp_layers, pca_k, pca_rows="train"):
     train = pdf[pdf["split"] == "train"]
     Xtr = matrix(train["features"])
     ytr = train["label"].to_numpy()
     comps = None
     if pca_k and len(train):
-        comps = pca.fit(Xtr, pca_k)
+        comps = pca.fit(Xtr, pca_k) if pca_rows == "train" else pca.fit(matrix(pdf["features"]), pca_k, varying=True)
         Xtr = pca.project(Xtr, comps)
     key_values = [pdf[c].iloc[0] for c in keys]
     fitted = {}
@@ -229,18 +238,20 @@ def fit_and_score(
     seed: int = 1,
     mlp_layers: Sequence[int] = MLP_LAYERS,
     pca_k: int | None = None,
+    pca_rows: str = "train",
 ) -> DataFrame:
     """Fit each model on a key's train rows and score its test rows in the
     same task. Rows need ``day, attack, label, features, split``; the result
     has one row per test sample and fitted model. ``pca_k`` projects the
-    features on that many principal components fitted on the train rows."""
+    features on that many principal components, fitted on the train rows or, with
+    ``pca_rows`` 'all', on all of the key's rows."""
     ship_package()
     keys, models = list(keys), list(models)
     schema = _score_schema(samples, keys)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = _sorted(pdf)
-        key_values, _, comps, fitted = _fit_group(pdf, keys, models, seed, mlp_layers, pca_k)
+        key_values, _, comps, fitted = _fit_group(pdf, keys, models, seed, mlp_layers, pca_k, pca_rows)
         parts = [_score_rows(pdf, keys, key_values, name, model, comps) for name, (model, _) in fitted.items()]
         parts = [p for p in parts if p is not None]
         if not parts:

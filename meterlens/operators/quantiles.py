@@ -1,11 +1,10 @@
 """Exact quantiles per group without gathering a group into one task.
 
-``percentile`` would hold all of a group's values in one task. Here the
-values are first counted per distinct value (so a value repeated by a third
-of the rows becomes one row), then cut into value ranges at approximate
-quantile boundaries (a mergeable sketch). Cumulative counts over the small
-table of ranges locate the range holding each wanted rank; only the distinct
-values of those few ranges are ranked exactly. The result equals linear
+``percentile`` would hold all of a group's values in one task. Here equal values
+are counted first (so a value repeated by a third of the rows becomes one row).
+The counts are sorted over all tasks and written, each row with its place in its
+sorted partition. The totals of earlier partitions, a table of one row per
+partition and group, then give every value its ranks. The result equals linear
 interpolation between the sorted values at position ``q * (n - 1)``.
 """
 
@@ -16,64 +15,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-N_RANGES = 256
-SKETCH_ACCURACY = 10000
+from meterlens.session import Scratch
 
 
-def exact_quantiles(
-    values: DataFrame,
-    group: str,
-    value: str,
-    fractions: Sequence[float],
-    n_ranges: int = N_RANGES,
-) -> DataFrame:
-    """One row per group and fraction: ``group, q, quantile``.
+def exact_quantiles(values: DataFrame, group: str, value: str, fractions: Sequence[float], scratch: Scratch) -> DataFrame:
+    """One row per group: ``group`` and ``quantiles``, in the order of ``fractions``.
 
-    ``values`` holds ``group, value`` rows with non-NULL values.
+    ``values`` holds ``group, value`` rows with non-NULL values. The result reads a table
+    of ``scratch``, so write it before the scratch scope ends.
     """
-    fractions = [float(q) for q in fractions]
     counted = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    probes = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = values.groupBy(group).agg(
-        F.array_distinct(F.percentile_approx(value, probes, SKETCH_ACCURACY)).alias("_bounds"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    ranged = counted.join(bounds, group).withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    )
-    per_range = ranged.groupBy(group, "_range").agg(F.sum("_c").alias("_rc"), F.max("_n").alias("_n"))
-    w = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_range = per_range.withColumn("_upto", F.sum("_rc").over(w)).withColumn("_from", F.col("_upto") - F.col("_rc"))
-
-    wanted = per_range.select(group, "_n").distinct().select(
-        group,
-        F.explode(F.array(*[F.lit(q) for q in fractions])).alias("q"),
-        "_n",
-    ).withColumn("_pos", F.col("q") * (F.col("_n") - 1))
-    wanted = wanted.withColumn("_lo", F.floor("_pos").cast("long")).withColumn(
-        "_hi", F.least(F.ceil("_pos").cast("long"), F.col("_n") - 1)
-    )
-    ranks = wanted.select(group, F.explode(F.array("_lo", "_hi")).alias("_rank")).distinct()
-    hit = ranks.join(per_range, group).where(
-        (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_upto"))
-    ).select(group, "_range", "_rank")
-
-    in_ranges = ranged.join(hit.select(group, "_range").distinct(), [group, "_range"], "left_semi")
-    wv = Window.partitionBy(group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        in_ranges.withColumn("_vupto", F.sum("_c").over(wv))
-        .join(per_range.select(group, "_range", "_from"), [group, "_range"])
-        .withColumn("_vhi", F.col("_from") + F.col("_vupto"))
-        .withColumn("_vlo", F.col("_vhi") - F.col("_c"))
-    )
-    at_rank = hit.join(ranked, [group, "_range"]).where(
-        (F.col("_rank") >= F.col("_vlo")) & (F.col("_rank") < F.col("_vhi"))
-    ).select(group, "_rank", F.col(value).alias("_v"))
+    part = scratch.materialize(counted.orderBy(group, value).withColumn("_part", F.spark_partition_id()), "value_counts")
 
-    lo = at_rank.select(group, F.col("_rank").alias("_lo"), F.col("_v").alias("_vlo_v"))
-    hi = at_rank.select(group, F.col("_rank").alias("_hi"), F.col("_v").alias("_vhi_v"))
-    frac = F.col("_pos") - F.col("_lo")
-    return (
-        wanted.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
-        .select(group, "q", (F.col("_vlo_v") + (F.col("_vhi_v") - F.col("_vlo_v")) * frac).alias("quantile"))
+    upto = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = part.groupBy(group, "_part").agg(F.sum("_c").alias("_in_part"))
+    starts = totals.select(
+        group, "_part", (F.sum("_in_part").over(upto) - F.col("_in_part")).alias("_start"),
+        F.sum("_in_part").over(Window.partitionBy(group)).alias("_n"),
     )
+    inside = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = part.withColumn("_last", F.sum("_c").over(inside)).join(starts, [group, "_part"])
+    end = F.col("_start") + F.col("_last")
+
+    def at(rank):
+        return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col(value)))
+
+    places = [F.lit(float(q)) * (F.col("_n") - 1) for q in fractions]
+    found = ranked.groupBy(group).agg(F.array(*[
+        F.struct(at(F.floor(p)).alias("low"), at(F.ceil(p)).alias("high"), F.max(p - F.floor(p)).alias("share")) for p in places
+    ]).alias("_found"))
+    return found.select(group, F.transform("_found", lambda f: f["low"] + (f["high"] - f["low"]) * f["share"]).alias("quantiles"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.arrays import nan_to_null, nan_to_null_array
 from meterlens.operators.quantiles import exact_quantiles
+from meterlens.session import Scratch
 from meterlens.sources.tables import METRIC_COLUMNS, METRIC_PREFIXES
 
 MODELS = METRIC_PREFIXES
@@ -171,9 +172,10 @@ def _all_metrics(spark) -> DataFrame:
     return spark.createDataFrame([(m,) for m in METRIC_COLUMNS], "metric string")
 
 
-def metrics_summary(flat: DataFrame) -> DataFrame:
+def metrics_summary(flat: DataFrame, scratch: Scratch) -> DataFrame:
     """Per metric over present values: n, mean, sample std, min, quartiles by
-    linear interpolation, max. Quartiles are exact and distributed."""
+    linear interpolation, max. Quartiles are exact and distributed. The result reads a
+    table of ``scratch``, so write it before the scratch scope ends."""
     values = metric_values(flat).where(F.col("value").isNotNull())
     basic = values.groupBy("metric").agg(
         F.count(F.lit(1)).alias("n"),
@@ -182,9 +184,8 @@ def metrics_summary(flat: DataFrame) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = exact_quantiles(values, "metric", "value", [0.25, 0.5, 0.75])
-    quarts = q.groupBy("metric").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
-    quarts = quarts.toDF("metric", "p25", "p50", "p75")
+    quartiles = exact_quantiles(values, "metric", "value", [0.25, 0.5, 0.75], scratch)
+    quarts = quartiles.select("metric", *[F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))])
     return (
         _all_metrics(flat.sparkSession)
         .join(basic, "metric", "left")

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlens import session
@@ -98,36 +98,46 @@ def clustered_metrics(
     seed: int = SEED,
     mlp_layers: Sequence[int] = grouped.MLP_LAYERS,
     kinds=METRICS,
+    pca_k: int | None = None,
+    train_only: bool = False,
 ) -> DataFrame:
     """Cluster each customer's genuine days, then detect per cluster. One row
-    per customer: ``k``, ``silhouette``, ``n_per_k`` and a list per metric in
+    per customer: ``k``, ``silhouette``, ``n_per_k`` (genuine days),
+    ``n_train_per_k`` (those to train on) and a list per metric in
     cluster order (NULL elements where a cluster has no test row or, for the
-    areas, one class). The result reads tables of ``scratch``, so write it
-    before the scratch scope ends."""
-    with_features = genuine.withColumn("features", features.features_28_column())
-    clustered = scratch.materialize(grouped.cluster_days(with_features, ["meter_id"]), "clustered_days").drop("features")
+    areas, one class). ``pca_k`` reduces the features to that many principal
+    components, per customer before clustering and per cluster before training;
+    ``train_only`` keeps test days out of the clustering. The result reads tables of
+    ``scratch``, so write it before the scratch scope ends."""
+    described = genuine.withColumns({"features": features.features_28_column(), "split": features.split_column(seed)})
+    days = grouped.cluster_days(described, ["meter_id"], pca_k=pca_k, train_only=train_only)
+    clustered = scratch.materialize(days.drop("features"), "clustered_days")
     smp = scratch.materialize(training_samples(clustered, seed), "clustered_samples")
     keys = ["meter_id", "cluster"]
     scores = scratch.materialize(
-        grouped.fit_and_score(smp, keys, models, seed=1, mlp_layers=mlp_layers), "clustered_scores"
+        grouped.fit_and_score(smp, keys, models, seed=1, mlp_layers=mlp_layers, pca_k=pca_k, pca_rows="all"),
+        "clustered_scores",
     )
     metrics = wide_metrics(evaluation.evaluate(scores, keys + ["model"]), keys, models, kinds)
     per_meter = clustered.groupBy("meter_id").agg(
         F.first("k").alias("k"), F.first("silhouette").alias("silhouette"), F.count(F.lit(1)).alias("n_days")
     )
-    sizes = clustered.groupBy("meter_id", "cluster").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    sizes = clustered.groupBy("meter_id", "cluster").agg(
+        F.count(F.lit(1)).cast("int").alias("n"), F.count_if(F.col("split") == "train").cast("int").alias("n_train")
+    )
     grid = per_meter.select("meter_id", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("cluster"))
     names = metric_columns(models, kinds)
     cells = (
         grid.join(sizes, keys, "left")
         .join(metrics, keys, "left")
-        .select("meter_id", F.struct("cluster", F.coalesce("n", F.lit(0)).alias("n"), *names).alias("_c"))
+        .select("meter_id", F.struct("cluster", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "n_train")], *names).alias("_c"))
         .groupBy("meter_id")
         .agg(F.array_sort(F.collect_list("_c")).alias("_cells"))
     )
     return per_meter.join(cells, "meter_id").select(
         "meter_id", "n_days", "k", "silhouette",
         F.transform("_cells", lambda c: c["n"]).alias("n_per_k"),
+        F.transform("_cells", lambda c: c["n_train"]).alias("n_train_per_k"),
         *[F.transform("_cells", _field(m)).alias(m) for m in names],
     )
 
@@ -178,10 +188,40 @@ def detect_clustered_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     detectors per cluster; writes the clustered results table."""
     with session.Scratch(spark) as scratch:
         out = clustered_metrics(profile_jobs.prepared(spark, tables_dir), scratch, TREE_MODELS)
-        path = session.write_table(out.drop("n_days"), "clustered_tree_results")
+        path = session.write_table(out.drop("n_days", "n_train_per_k"), "clustered_tree_results")
     return spark.read.parquet(path)
 
 
+def detect_clustered_trees_pca(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main method on ten principal components, fitted per customer before
+    clustering and per cluster before training; writes the results table."""
+    with session.Scratch(spark) as scratch:
+        out = clustered_metrics(profile_jobs.prepared(spark, tables_dir), scratch, TREE_MODELS, pca_k=10)
+        return session.materialize(out.drop("n_train_per_k"), "clustered_pca_results")
+
+
+def detect_clustered_trees_train_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main method without leakage: clusters come from train days alone, and test
+    days join the nearest one; writes the results table."""
+    with session.Scratch(spark) as scratch:
+        out = clustered_metrics(profile_jobs.prepared(spark, tables_dir), scratch, TREE_MODELS, train_only=True)
+        columns = ["meter_id", "n_days", "k", "silhouette", "n_train_per_k", "n_per_k", *metric_columns(TREE_MODELS)]
+        return session.materialize(out.select(columns), "clustered_train_only_results")
+
+
+def fit_on_history(genuine: DataFrame, share: str = "0.7", seed: int = SEED) -> DataFrame:
+    """The three tree detectors of each customer, fitted on the first ``share`` of its
+    valid days and one tampered copy of each: a models table with ``trained_until``,
+    the last of these days. Customers without such a day have no row."""
+    own = Window.partitionBy("meter_id")
+    place, n = F.row_number().over(own.orderBy("day")), F.count(F.lit(1)).over(own)
+    marked = genuine.withColumn("_old", place <= n * F.lit(share).cast("decimal(5,4)"))
+    history = marked.where("_old").drop("_old")
+    samples = training_samples(history, seed).withColumn("split", F.lit("train"))
+    until = history.groupBy("meter_id").agg(F.max("day").alias("trained_until"))
+    return grouped.fit_models(samples, ["meter_id"], TREE_MODELS, seed=1).join(until, "meter_id")
+
+
 def detect_clustered_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster each customer's genuine days, then a perceptron
     (28, 50, 10, 2) per cluster, accuracy only."""

@@ -172,8 +172,8 @@ def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole clustering job: per meter, sweep k = 2..7, choose k by
     silhouette and report k, silhouette and cluster sizes; writes the report."""
-    feats = features.features_28(prepared(spark, tables_dir))
     with session.Scratch(spark) as scratch:
+        feats = scratch.materialize(features.features_28(prepared(spark, tables_dir)), "features")
         sweep = scratch.materialize(grouped.kmeans_sweep(feats, ["meter_id"], range(2, 8), seed=1), "kmeans_sweep")
         return _write_cluster_report(feats, sweep)
 

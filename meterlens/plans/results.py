@@ -40,7 +40,8 @@ def best_of_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.metrics_summary(_flat(spark, tables_dir))
+    with session.Scratch(spark) as scratch:
+        return session.materialize(ops.metrics_summary(_flat(spark, tables_dir), scratch), "metrics_summary")
 
 
 def approx_metrics_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:

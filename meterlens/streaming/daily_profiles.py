@@ -58,7 +58,7 @@ def totals_to_profiles(totals: DataFrame, hours: int = HOURS) -> DataFrame:
     )
 
 
-def _commits(spark: SparkSession, table_path: str) -> dict[int, str]:
+def commits(spark: SparkSession, table_path: str) -> dict[int, str]:
     """Folders of the completed commit markers by batch id."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/commits/*/*/_SUCCESS")
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
@@ -66,11 +66,17 @@ def _commits(spark: SparkSession, table_path: str) -> dict[int, str]:
     return {int(f.rsplit("/batch-", 1)[1].split("/")[0]): f for f in sorted(folders, reverse=True)}
 
 
-def _months(spark: SparkSession, commits: dict[int, str]) -> dict[str, str]:
+def month_folders(spark: SparkSession, done: dict[int, str]) -> dict[str, str]:
     """The current folder of every month, from the newest commit."""
-    if not commits:
+    if not done:
         return {}
-    return dict(spark.read.schema("month string, folder string").parquet(commits[max(commits)]).collect())
+    return dict(spark.read.schema("month string, folder string").parquet(done[max(done)]).collect())
+
+
+def commit(spark: SparkSession, table_path: str, batch_id: int, attempt: str, months: dict[str, str]) -> None:
+    """Make a batch count: write its marker, the folder of every month."""
+    listed = spark.createDataFrame(sorted(months.items()), "month string, folder string")
+    listed.coalesce(1).write.parquet(f"{table_path}/commits/batch-{batch_id}/{attempt}")
 
 
 def _sum_totals(parts: DataFrame, keys: list[str], hours: int) -> DataFrame:
@@ -78,13 +84,13 @@ def _sum_totals(parts: DataFrame, keys: list[str], hours: int) -> DataFrame:
     return parts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
 
 
-def _merge_batch(table_path: str, hours: int = HOURS):
+def merge_batch(table_path: str, hours: int = HOURS):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        commits = _commits(spark, table_path)
-        if batch_id in commits:
+        done = commits(spark, table_path)
+        if batch_id in done:
             return
-        months = _months(spark, commits)
+        months = month_folders(spark, done)
         attempt = uuid.uuid4().hex
         new = hourly_totals(batch.select("meter_id", "ts", "kw"), hours).withColumn("month", F.date_format("day", "yyyy-MM"))
         new.write.partitionBy("month").parquet(f"{table_path}/changes/{attempt}")
@@ -97,8 +103,7 @@ def _merge_batch(table_path: str, hours: int = HOURS):
         merged = _sum_totals(changes, ["meter_id", "day", "month"], hours)
         merged.write.partitionBy("month").parquet(f"{table_path}/profiles/{attempt}")
         months |= {m: f"{table_path}/profiles/{attempt}/month={m}" for m in touched}
-        listed = spark.createDataFrame(sorted(months.items()), "month string, folder string")
-        listed.coalesce(1).write.parquet(f"{table_path}/commits/batch-{batch_id}/{attempt}")
+        commit(spark, table_path, batch_id, attempt, months)
 
     return write
 
@@ -125,16 +130,18 @@ def start(
     stream = reader.parquet(source_path)
     writer = (
         stream.select("meter_id", "ts", "kw")
-        .writeStream.foreachBatch(_merge_batch(table_path))
+        .writeStream.foreachBatch(merge_batch(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_profiles(spark: SparkSession, table_path: str, hours: int = HOURS) -> DataFrame:
-    """The profile table after the last committed batch, one row per meter-day."""
-    folders = list(_months(spark, _commits(spark, table_path)).values())
+def read_profiles(spark: SparkSession, table_path: str, hours: int = HOURS, months: list[str] | None = None) -> DataFrame:
+    """The profile table after the last committed batch, one row per meter-day.
+    ``months`` ('2016-03') reads only these."""
+    current = month_folders(spark, commits(spark, table_path))
+    folders = [f for m, f in current.items() if months is None or m in months]
     kinds = ", ".join(f"s{h} double, c{h} long" for h in range(hours))
     rows = spark.read.schema(f"meter_id string, day date, {kinds}")
     totals = rows.parquet(*folders) if folders else spark.createDataFrame([], f"meter_id string, day date, {kinds}")

@@ -116,3 +116,30 @@ def test_failing_meters_get_null_metrics(planted):
     assert out["ONE"].k == 1 and out["ONE"].n_per_k == [1]
     assert sum(out["P0"].n_per_k) == 160 and len(out["P0"].dtc_acc) == out["P0"].k
     assert all(v is None or 0.0 <= v <= 1.0 for v in out["P0"].dtc_auroc)
+
+
+def test_test_days_do_not_shape_the_clusters(spark):
+    """Made-up days of two levels; changed test days leave k, silhouette and train days alone."""
+    from pyspark.sql import functions as F
+
+    from meterlens import session
+    from meterlens.operators import features, readings
+    from meterlens.plans import detection
+
+    hours = F.sequence(F.lit(0), F.lit(23))
+    days = spark.range(60).select(
+        F.lit("m1").alias("meter_id"), F.expr("date_add(DATE'2020-01-01', CAST(id AS INT))").alias("day"),
+        F.transform(hours, lambda h: 1.0 + (F.col("id") % 2) * 5 + (F.col("id") * 3 + h) % 7 / 10.0).alias("power"),
+    )
+    is_test = features.split_column(detection.SEED) == "test"
+    changed = days.withColumn("power", F.when(is_test, F.transform("power", lambda p: p * 3 + 1)).otherwise(F.col("power")))
+
+    def run(rows, **options):
+        with session.Scratch(spark) as scratch:
+            return detection.clustered_metrics(readings.valid_days(rows), scratch, ["dtc"], **options).first()
+
+    one, other = run(days, train_only=True), run(changed, train_only=True)
+    assert one.k == other.k >= 2 and one.silhouette == other.silhouette and one.n_train_per_k == other.n_train_per_k
+    assert sum(one.n_per_k) == sum(other.n_per_k) == one.n_days == 60 > sum(one.n_train_per_k)
+    reduced = run(days, pca_k=10)
+    assert reduced.k >= 2 and sum(reduced.n_per_k) == 60 and all(a is None or 0 <= a <= 1 for a in reduced.dtc_acc)

@@ -250,13 +250,16 @@ def test_exact_quantiles_with_a_hot_value(spark):
     import numpy as np
 
     from meterlens.operators.quantiles import exact_quantiles
+    from meterlens.session import Scratch
 
     rng = np.random.default_rng(3)
     values = np.concatenate([rng.random(20000), np.ones(10000), rng.integers(0, 50, 5000) / 50.0])
     rows = [("a", float(v)) for v in values] + [("b", float(v)) for v in values[:7]]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     fractions = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", fractions, n_ranges=32).collect()}
+    with Scratch(spark) as scratch:
+        rows = exact_quantiles(df, "g", "v", fractions, scratch).collect()
+    got = {(r.g, q): value for r in rows for q, value in zip(fractions, r.quantiles, strict=True)}
     for g, vals in (("a", values), ("b", values[:7])):
         for q in fractions:
             assert math.isclose(got[(g, q)], float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12), (g, q)

@@ -9,7 +9,10 @@ import shutil
 
 from meterlens import session
 from meterlens.operators import readings as ops
+from meterlens.plans import detection as jobs
+from meterlens.sources import stores
 from meterlens.streaming import daily_profiles as streaming
+from meterlens.streaming import detection as scoring
 
 
 def _t(day, hour, minute=0):
@@ -72,7 +75,7 @@ def test_streamed_profiles_equal_the_batch_job(spark):
 
     # A committed batch that runs again changes nothing; one that stopped before its
     # marker was complete isn't read, and its re-run counts once.
-    merge = streaming._merge_batch(table)
+    merge = streaming.merge_batch(table)
     merge(spark.createDataFrame(WAVE_2, SCHEMA), 1)
     root = table.removeprefix("file:")
     half_done = f"{root}/commits/batch-2/stopped"
@@ -96,3 +99,31 @@ def test_late_rows_need_no_state(spark):
     query.awaitTermination()
     progress = query.lastProgress or {}
     assert not progress.get("stateOperators")
+
+
+def test_streamed_scores_belong_to_the_final_profiles(spark):
+    # Made-up readings: one meter, a value an hour over 20 days. The last wave changes a
+    # scored day and makes another invalid, with a negative value.
+    def load(day, hour):
+        return 1.0 + (day * 7 + hour * 5) % 11 / 4
+
+    rows = [("M1", _t(day, hour), load(day, hour)) for day in range(1, 21) for hour in range(24)]
+    late = [("M1", _t(16, 3, 30), 40.0), ("M1", _t(18, 3, 30), -90.0)]
+    history = ops.valid_days(ops.daily_profiles(spark.createDataFrame(rows, SCHEMA)))
+    models = stores.write_models(jobs.fit_on_history(history), session.new_table_path(spark, "models"))
+    assert {r.trained_until.day for r in stores.read_models(spark, models).collect()} == {14}
+
+    inbox, *paths = (session.new_table_path(spark, n) for n in ("scored_inbox", "days", "scores", "checkpoint"))
+    inbox = inbox.removeprefix("file:")
+    os.makedirs(inbox)
+    for name, wave in (("w1", rows[:400]), ("w2", rows[400:]), ("w3", late)):
+        _write_wave(spark, wave, inbox, name)
+        scoring.start(spark, inbox, *paths[:2], models, paths[2], schema=spark.createDataFrame([], SCHEMA).schema).awaitTermination()
+
+    def table(df):
+        return {(r.day.day, r.model): (round(r["mean"], 9), round(r.score, 9), r.prediction) for r in df.collect()}
+
+    final = ops.valid_days(ops.daily_profiles(spark.createDataFrame(rows + late, SCHEMA)))
+    got = table(scoring.read_scores(spark, paths[1]))
+    assert got == table(scoring.score_days(final, stores.read_models(spark, models)))
+    assert {day for day, _ in got} == {15, 16, 17, 19, 20} and len(got) == 15
