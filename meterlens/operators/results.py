@@ -76,37 +76,39 @@ def weighted_value(sizes: Column, metric: Column) -> Column:
     return F.when(complete & (total != 0), weighted / total)
 
 
-def weighted_metrics(clustered: DataFrame) -> DataFrame:
-    """Per customer, each metric weighted by the clusters' genuine days."""
+def weighted_metrics(clustered: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per customer, each metric weighted by the clusters' genuine days. ``keep`` names
+    further columns to carry along."""
     c = clean_clustered(clustered)
     return c.select(
-        "id", "k", "silhouette",
+        "id", "k", "silhouette", *keep,
         *[weighted_value(F.col("n_per_k"), F.col(m)).alias(f"{m}_agg") for m in METRIC_COLUMNS],
     )
 
 
-def fallback_metrics(clustered: DataFrame, flat: DataFrame) -> DataFrame:
-    """Weighted clustered metrics, or all nine from the flat run whenever the
-    weighted decision-tree accuracy is missing; never mixed per column.
-    ``k`` and ``silhouette`` of the clustered run are passed through."""
-    w = weighted_metrics(clustered)
+def _with_flat(clustered: DataFrame, flat: DataFrame) -> DataFrame:
+    """The fallback metrics with ``n_per_k`` and, as ``<metric>_flat``, the flat ones."""
+    w = weighted_metrics(clustered, keep=["n_per_k"])
     f = clean_flat(flat).select("id", *[F.col(m).alias(f"{m}_flat") for m in METRIC_COLUMNS])
     use_flat = F.col("dtc_acc_agg").isNull()
     return w.join(f, "id", "left").select(
-        "id", "k", "silhouette",
+        "id", "k", "silhouette", "n_per_k", *[f"{m}_flat" for m in METRIC_COLUMNS],
         F.when(use_flat, F.lit("flat")).otherwise(F.lit("clustered")).alias("source"),
         *[F.when(use_flat, F.col(f"{m}_flat")).otherwise(F.col(f"{m}_agg")).alias(m) for m in METRIC_COLUMNS],
     )
 
 
+def fallback_metrics(clustered: DataFrame, flat: DataFrame) -> DataFrame:
+    """Weighted clustered metrics, or all nine from the flat run whenever the
+    weighted decision-tree accuracy is missing; never mixed per column.
+    ``k`` and ``silhouette`` of the clustered run are passed through."""
+    return _with_flat(clustered, flat).select("id", "k", "silhouette", "source", *METRIC_COLUMNS)
+
+
 def best_of_metrics(clustered: DataFrame, flat: DataFrame) -> DataFrame:
     """Per customer and metric, the greater of the fallback and the flat value,
     ignoring a missing side. Optimistic: chosen on test scores."""
-    fb = fallback_metrics(clustered, flat).select("id", *[F.col(m).alias(f"{m}_fb") for m in METRIC_COLUMNS])
-    f = clean_flat(flat)
-    return fb.join(f, "id", "left").select(
-        "id", *[F.greatest(F.col(f"{m}_fb"), F.col(m)).alias(m) for m in METRIC_COLUMNS]
-    )
+    return _with_flat(clustered, flat).select("id", *[F.greatest(m, f"{m}_flat").alias(m) for m in METRIC_COLUMNS])
 
 
 def clustering_gain(clustered: DataFrame, flat: DataFrame) -> DataFrame:
@@ -130,14 +132,8 @@ def clustering_gain(clustered: DataFrame, flat: DataFrame) -> DataFrame:
 def rollup_results(clustered: DataFrame, flat: DataFrame) -> DataFrame:
     """Final per-customer results: weighted clustered metrics with fallback,
     with ``k``, ``silhouette``, ``n_per_k`` and the total genuine days."""
-    fb = fallback_metrics(clustered, flat)
-    sizes = clustered.select(
-        "id", "n_per_k",
-        F.aggregate("n_per_k", F.lit(0).cast("long"), lambda acc, n: acc + n).alias("n_days"),
-    )
-    return fb.join(sizes, "id").select(
-        "id", "k", "silhouette", "n_per_k", "n_days", "source", *METRIC_COLUMNS
-    )
+    n_days = F.aggregate("n_per_k", F.lit(0).cast("long"), lambda acc, n: acc + n).alias("n_days")
+    return _with_flat(clustered, flat).select("id", "k", "silhouette", "n_per_k", n_days, "source", *METRIC_COLUMNS)
 
 
 def long_metrics(clustered: DataFrame, flat: DataFrame) -> DataFrame:
