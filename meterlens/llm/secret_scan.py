@@ -30,7 +30,15 @@ DICTIONARY = (
     "http https www com org net html index page image file user name mail version release build data table column"
 ).split()
 SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|docs?/|readme|mock)"
-FEATURES = 12
+#: Letter pairs that are common in English, French, German and Spanish words: about four in
+#: five pairs of a word, one in five of random letters.
+WORD_PAIRS = (
+    "ac ad ai al am an ar as at au be bi bl ca ce ch ci ck cl co ct da de di do ea ec ed ef ei el em en ep er es et eu ex fi "
+    "fo ft ga ge gs ha he hi ho hr ht ia ic ie il im in io is it iv ke la le li ll lo lt lu ly ma me mo mp na nc nd ne ng no "
+    "ns nt ob oc od oi om on op or os ot ou pa pe pl po pr pt qu ra re rg ri rn ro rr rs rt sc se si sp ss st su ta te th ti "
+    "to tr ts tu ty tz ue ui ul um un ur us ut va ve wh wi xt za"
+).split()
+FEATURES = 13
 
 
 def _text_key(doc_id: str, text: str) -> Column:
@@ -54,6 +62,12 @@ def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path
     return found.groupBy("doc_id", "text_key", "path", "candidate").agg(F.min(F.regexp_extract(near, LAST_WORDS, 0)).alias("before"))
 
 
+def _word_share() -> Column:
+    """The share of a candidate's letter pairs that are common in words."""
+    common_pairs = F.regexp_count("candidate", F.lit(f"(?i)(?={'|'.join(WORD_PAIRS)})"))
+    return common_pairs / F.greatest(F.lit(1), F.regexp_count("candidate", F.lit("(?=[A-Za-z]{2})")))
+
+
 def describe() -> Column:
     """The forest's features of a candidate row, as an array of doubles."""
     size = F.length("candidate")
@@ -69,7 +83,7 @@ def describe() -> Column:
         share(r"(.)(?=\1)"), share(r"[0-9]"), share(r"[+/_=\-]"), share(r"[aeiouAEIOU]"),
         F.lit(1.0) - F.length(rest) / size, F.col("path").rlike(SAMPLE_PATHS).cast("double"),
         F.col("before").rlike(CREDENTIAL_WORDS).cast("double") - F.col("before").rlike(HARMLESS_WORDS).cast("double"),
-        F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+        F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"), _word_share(),
     )
 
 
@@ -78,14 +92,16 @@ def first_labels(found: DataFrame) -> DataFrame:
 
     Certain cases only. True: mixed letters and digits assigned to a credential name.
     False: numbers, text made of words, placeholders, and values named as hashes or ids.
-    All else stays out, for the forest to judge.
+    All else stays out, for the forest to judge. A run of letters alone is no sign of
+    words, as every other random key holds one.
     """
     named, harmless = F.col("before").rlike(CREDENTIAL_WORDS), F.col("before").rlike(HARMLESS_WORDS)
     assigned = F.col("before").rlike(r"[=:]\s*[\"']?$")
     mixed = F.regexp_count("candidate", F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) >= 4
     placeholder = F.lower("candidate").rlike("|".join(DICTIONARY[:10]))
-    plain = F.col("candidate").rlike(r"^[0-9+/_=\-]+$|[A-Za-z]{12}")
-    label = F.when(placeholder | plain | harmless & ~named, 0.0).when(named & assigned & mixed, 1.0)
+    words = (_word_share() >= 0.65) & (F.regexp_count("candidate", F.lit("[A-Za-z]")) >= 0.7 * F.length("candidate")) & ~mixed
+    plain = F.col("candidate").rlike(r"^[0-9+/_=\-]+$") | words
+    label = F.when(placeholder, 0.0).when(named & assigned & mixed, 1.0).when(plain | harmless & ~named, 0.0)
     return found.withColumn("secret", label).where("secret IS NOT NULL")
 
 

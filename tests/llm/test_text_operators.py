@@ -2,7 +2,9 @@
 
 import hashlib
 import os
+import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -179,3 +181,15 @@ def test_every_candidate_of_a_text_is_found(spark, scratch):
     assert found[keys[0]] == "api_key=" and found[keys[1]] == "&token=" and found[keys[3]] == "token: "
     texts = {r.text for r in secret_scan.redact(docs, secret_scan.scan(docs, scratch)).collect()}
     assert {"api_key=[SECRET]&token=[SECRET]", "token: [SECRET]", "token=[SECRET]==", "card 4000123412341234 paid", "x" * 40_000} <= texts
+
+
+def test_keys_with_long_runs_of_letters_are_no_words(spark):
+    # Made-up random keys, none of them a real credential, and slugs made of words.
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=36)) for _ in range(300)]
+    rows = [(i, f'token = "{k}"') for i, k in enumerate(keys)] + [(400 + i, f"and use {k} now") for i, k in enumerate(keys)]
+    rows += [(1000, "see international-cooperation-report-2021 here")]
+    docs = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, source string")
+    labels = {r.doc_id: r.secret for r in secret_scan.first_labels(secret_scan.candidates(docs)).collect()}
+    assert sum(labels.get(i) == 1 for i in range(300)) > 290 and labels.pop(1000) == 0
+    assert 0 not in labels.values()
