@@ -1,14 +1,16 @@
 """Find secrets in texts and drop false alarms with a random forest.
 
 Everything runs as Spark expressions and Spark's own forest. A regular expression finds
-candidates: runs of at least 16 key characters with a digit among them, together with up
-to three words before them. Length, character transitions, dictionary coverage, the path
+candidates: runs of at least 16 key characters, together with up to three words before
+them, and whatever value is assigned to a credential name. Length, character transitions, dictionary coverage, the path
 of the document and the neighbouring words describe a candidate to the forest, which
 learns from labelled findings.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +20,25 @@ from meterlens.llm import common
 from meterlens.session import Scratch, materialize
 
 KEY = r"[A-Za-z0-9+/_\-]"
-#: Where a run of at least 16 key characters ends, and such a run with a digit at the end of a piece.
+#: Where a run of at least 16 key characters ends, and such a run at the end of a piece. Lines
+#: and other runs of one repeated character are no keys.
 RUN_END = rf"(?!{KEY})(?<={KEY}{{16}})"
-CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_\-]*+[0-9]){KEY}{{16,}}+\z"
+CANDIDATE = rf"(?<!{KEY})(?=[+/_\-]*+[A-Za-z0-9])(?!(.)\1*+\z){KEY}{{16,}}+\z"
 LAST_WORDS = r"(?:\S+\s+){0,3}\S*\z"
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential|signature)"
+#: A credential name with the sign that assigns a value to it, on one line, and the value: in
+#: quotes up to the closing one, else up to a blank, a quote or the next name.
+ASSIGNMENT = (
+    r"(?i)(?:token|secret|passw(?:or)?d|passphrase|pwd|api.?key|access.?key|private.?key|auth(?:orization)?|bearer|credential|signature)"
+    r"(?:s|[0-9]+|[_-][\w-]{0,40}|(?-i:[A-Z]\w{0,40}))?\\?[\"']?[ \t]{0,20}[=:]{1,2}>?[ \t]{0,20}(?:(?:bearer|basic)[ \t]+)?"
+)
+OPENING = r"(?:\\?[\"'])?"
+VALUE = (
+    r"(?:\\\"[^\"\r\n]+(?=\\\")|\"[^\"\r\n]*+(?:(?<=\\)\"[^\"\r\n]*+){0,20}+(?=\")|'[^'\r\n]++(?=')"
+    r"|[^\s\"'<>,;&=]++(?:[,;&=](?!\w{1,40}[=:])[^\s\"'<>,;&=]*+){0,50}+)"
+)
+VALUE_END = r"[.,;:=)\]}>\\|*]+\z"
+ASSIGNED = r"(?i)[=:]>?\s*(?:(?:bearer|basic)\s+)?\\?[\"']?$"
 HARMLESS_WORDS = r"(?i)(hash|commit|sha\d*|md5|checksum|digest|uuid|guid|revision|version|card|iban|phone|isbn|order|invoice)"
 #: Words that mark placeholders, and parts of addresses and identifiers.
 DICTIONARY = (
@@ -50,16 +66,26 @@ def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path
     """One row per distinct candidate of a document: ``doc_id, text_key, path, candidate,
     before``.
 
-    Texts are cut after each long run of key characters, so every candidate ends a piece
-    of its own, however close to the next. NULL texts have none. Identical rows count once.
+    Texts are cut after each long run of key characters, so every such candidate ends a
+    piece of its own, however close to the next. Values assigned to a credential name can
+    have any length and characters; those that are a long run are not listed again. NULL
+    texts have none. Identical rows count once.
     """
+    runs = F.transform(F.split(text, RUN_END), lambda p: F.struct(p.alias("piece"), F.lit(False).alias("assigned")))
+    values = F.regexp_extract_all(text, F.lit(ASSIGNMENT + VALUE), F.lit(0))
+    values = F.transform(values, lambda p: F.struct(p.alias("piece"), F.lit(True).alias("assigned")))
     pieces = docs.select(
         F.col(doc_id).alias("doc_id"), _text_key(doc_id, text).alias("text_key"),
-        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode(F.split(text, RUN_END)).alias("piece"),
+        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.inline(F.concat(runs, values)),
     )
-    found = pieces.where(F.col("piece").rlike(CANDIDATE)).withColumn("candidate", F.regexp_extract("piece", CANDIDATE, 0))
     near = F.substring("piece", -(F.length("candidate") + 80), F.lit(80))
-    return found.groupBy("doc_id", "text_key", "path", "candidate").agg(F.min(F.regexp_extract(near, LAST_WORDS, 0)).alias("before"))
+    found = pieces.where(F.col("assigned") | F.col("piece").rlike(CANDIDATE))
+    head = F.regexp_extract("piece", f"^{ASSIGNMENT}{OPENING}", 0)
+    value = F.regexp_replace(F.substring("piece", F.length(head) + 1, F.length("piece")), VALUE_END, "")
+    found = found.withColumn("candidate", F.when(F.col("assigned"), value).otherwise(F.regexp_extract("piece", CANDIDATE, 0)))
+    found = found.where(~F.col("assigned") | (F.col("candidate") != "") & ~F.col("candidate").rlike(rf"^{KEY}{{16,}}+\z"))
+    before = F.when(F.col("assigned"), head).otherwise(F.regexp_extract(near, LAST_WORDS, 0))
+    return found.groupBy("doc_id", "text_key", "path", "candidate").agg(F.min(before).alias("before"))
 
 
 def _word_share() -> Column:
@@ -83,26 +109,35 @@ def describe() -> Column:
         share(r"(.)(?=\1)"), share(r"[0-9]"), share(r"[+/_=\-]"), share(r"[aeiouAEIOU]"),
         F.lit(1.0) - F.length(rest) / size, F.col("path").rlike(SAMPLE_PATHS).cast("double"),
         F.col("before").rlike(CREDENTIAL_WORDS).cast("double") - F.col("before").rlike(HARMLESS_WORDS).cast("double"),
-        F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"), _word_share(),
+        F.col("before").rlike(ASSIGNED).cast("double"), _word_share(),
     )
 
 
-def first_labels(found: DataFrame) -> DataFrame:
-    """Labelled findings to begin with, where no reviewed ones exist: column ``secret``.
+def certain_label() -> Column:
+    """1 for a certain secret, 0 for a certain false alarm, else NULL.
 
-    Certain cases only. True: mixed letters and digits assigned to a credential name.
-    False: numbers, text made of words, placeholders, and values named as hashes or ids.
+    Secrets: mixed letters and digits, or letters that form no words, assigned to a
+    credential name. False alarms: numbers and text made of words, unless quoted as the
+    value of a credential name, placeholders, and values named as hashes or ids.
     All else stays out, for the forest to judge. A run of letters alone is no sign of
     words, as every other random key holds one.
     """
+    size = F.length("candidate")
     named, harmless = F.col("before").rlike(CREDENTIAL_WORDS), F.col("before").rlike(HARMLESS_WORDS)
-    assigned = F.col("before").rlike(r"[=:]\s*[\"']?$")
-    mixed = F.regexp_count("candidate", F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])")) >= 4
+    assigned, quoted = F.col("before").rlike(ASSIGNED), F.col("before").rlike(r"[\"']$")
+    changes = F.regexp_count("candidate", F.lit("(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])"))
+    mixed = (size >= 6) & (8 * changes >= F.least(size, F.lit(32)))
     placeholder = F.lower("candidate").rlike("|".join(DICTIONARY[:10]))
-    words = (_word_share() >= 0.65) & (F.regexp_count("candidate", F.lit("[A-Za-z]")) >= 0.7 * F.length("candidate")) & ~mixed
+    words = (_word_share() >= 0.65) & (F.regexp_count("candidate", F.lit("[A-Za-z]")) >= 0.7 * size) & ~mixed
+    odd = (size >= 16) & (_word_share() < 0.5) & F.col("candidate").rlike(r"^[A-Za-z0-9+/_=\-]*[A-Za-z][A-Za-z0-9+/_=\-]*$")
     plain = F.col("candidate").rlike(r"^[0-9+/_=\-]+$") | words
-    label = F.when(placeholder, 0.0).when(named & assigned & mixed, 1.0).when(plain | harmless & ~named, 0.0)
-    return found.withColumn("secret", label).where("secret IS NOT NULL")
+    secret = named & assigned & (mixed | odd)
+    return F.when(placeholder, 0.0).when(secret, 1.0).when(plain & ~(named & assigned & quoted) | harmless & ~named, 0.0)
+
+
+def first_labels(found: DataFrame) -> DataFrame:
+    """Labelled findings to begin with, where no reviewed ones exist: column ``secret``."""
+    return found.withColumn("secret", certain_label()).where("secret IS NOT NULL")
 
 
 def score_secrets(found: DataFrame, labelled: DataFrame, most_labels: int = 50_000, trees: int = 30, seed: int = 11) -> DataFrame:
@@ -128,19 +163,35 @@ def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None, t
     """Candidates of all documents with ``score`` and ``is_secret``.
 
     ``labelled`` holds reviewed findings in the form of ``candidates`` with a column
-    ``secret`` (0 or 1); by default ``first_labels`` marks the certain ones.
+    ``secret`` (0 or 1); by default ``first_labels`` marks the certain ones, and certain
+    secrets score 1 whatever the forest says.
     """
     found = scratch.materialize(candidates(docs, text, doc_id, path), "secret_candidates")
-    return score_secrets(found, first_labels(found) if labelled is None else labelled)
+    if labelled is not None:
+        return score_secrets(found, labelled)
+    scored, certain = score_secrets(found, first_labels(found)), certain_label() == 1
+    score = F.when(certain, 1.0).otherwise(F.col("score"))
+    return scored.select(*found.columns, score.alias("score"), (F.coalesce(certain, F.lit(False)) | F.col("is_secret")).alias("is_secret"))
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with every confirmed secret in ``text`` replaced by ``mark``, and
     ``n_chars`` set to the new length. Columns and all other documents stay as they are.
+
+    Secrets go wherever they stand in the text. A short value that could be a common word
+    or number goes only where it is assigned.
     """
-    secrets = found.where("is_secret").groupBy(F.col("text_key").alias("_key")).agg(F.collect_set("candidate").alias("_secrets"))
-    longest = F.expr("array_sort(_secrets, (a, b) -> length(b) - length(a))")
-    clean = F.aggregate(longest, F.col("text"), lambda t, s: F.replace(t, s, F.lit(mark)))
+
+    def exactly(value: Column) -> Column:
+        return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+
+    common_value = (F.length("candidate") < 16) & (F.col("candidate").rlike("^([A-Za-z]+|[0-9]+)$") | (F.length("candidate") < 6))
+    there = F.concat(F.lit("(?<="), exactly(F.col("before")), F.lit(")"), exactly(F.col("candidate")), F.lit(r"(?!\w)"))
+    pattern = F.when(common_value, there).otherwise(exactly(F.col("candidate")))
+    secret = F.struct((-F.length("candidate")).alias("order"), pattern.alias("pattern"))
+    secrets = found.where("is_secret").groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(secret)).alias("_secrets"))
+    put = re.sub(r"([\\$])", r"\\\1", mark)
+    clean = F.aggregate("_secrets", F.col("text"), lambda t, s: F.regexp_replace(t, s["pattern"], F.lit(put)))
     joined = docs.join(secrets, _text_key("doc_id", "text") == F.col("_key"), "left")
     text = F.when(F.col("_secrets").isNotNull(), clean).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.when(F.col("_secrets").isNotNull(), F.char_length(clean).cast("long")).otherwise(F.col("n_chars"))}

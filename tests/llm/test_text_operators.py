@@ -193,3 +193,13 @@ def test_keys_with_long_runs_of_letters_are_no_words(spark):
     labels = {r.doc_id: r.secret for r in secret_scan.first_labels(secret_scan.candidates(docs)).collect()}
     assert sum(labels.get(i) == 1 for i in range(300)) > 290 and labels.pop(1000) == 0
     assert 0 not in labels.values()
+
+
+def test_assigned_values_of_any_form_are_masked(spark, scratch):
+    # Made-up passwords and keys, none of them a real credential.
+    values = ['password = "Tr0ub4dor&3"', "access_key_id=QZXKWVJHGBPLFDMQ&x=1", "pwd: k7#x!2pQ", '{"secret": "a1 b2 \\" c3"}']
+    masked = ['password = "[SECRET]"', "access_key_id=[SECRET]&x=1", "pwd: [SECRET]", '{"secret": "[SECRET]"}']
+    others = ["an internationalization of things", "card 4000123412341234 paid", "-" * 50, "the authors: two of them", "token: required"]
+    docs = spark.createDataFrame([(i, t, "src", 9) for i, t in enumerate(values + others)], "doc_id long, text string, source string, n_chars long")
+    texts = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.scan(docs, scratch)).collect()}
+    assert [texts[i] for i in range(9)] == masked + others
