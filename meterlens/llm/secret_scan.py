@@ -63,8 +63,8 @@ def _text_key(doc_id: str, text: str) -> Column:
 
 
 def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path: str = "source") -> DataFrame:
-    """One row per distinct candidate of a document: ``doc_id, text_key, path, candidate,
-    before``.
+    """One row per distinct candidate and context of a document: ``doc_id, text_key, path,
+    candidate, before``.
 
     Texts are cut after each long run of key characters, so every such candidate ends a
     piece of its own, however close to the next. Values assigned to a credential name can
@@ -85,7 +85,7 @@ def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path
     found = found.withColumn("candidate", F.when(F.col("assigned"), value).otherwise(F.regexp_extract("piece", CANDIDATE, 0)))
     found = found.where(~F.col("assigned") | (F.col("candidate") != "") & ~F.col("candidate").rlike(rf"^{KEY}{{16,}}+\z"))
     before = F.when(F.col("assigned"), head).otherwise(F.regexp_extract(near, LAST_WORDS, 0))
-    return found.groupBy("doc_id", "text_key", "path", "candidate").agg(F.min(before).alias("before"))
+    return found.select("doc_id", "text_key", "path", "candidate", before.alias("before")).distinct()
 
 
 def _word_share() -> Column:
@@ -147,7 +147,7 @@ def score_secrets(found: DataFrame, labelled: DataFrame, most_labels: int = 50_0
     smallest hash. If these are all of one kind, every candidate gets that label; without
     any, candidates score 1, so that nothing passes unseen.
     """
-    chosen = labelled.withColumn("h", F.xxhash64("doc_id", "candidate")).orderBy("h", "candidate").limit(most_labels)
+    chosen = labelled.withColumn("h", F.xxhash64("doc_id", "candidate")).orderBy("h", "candidate", "before").limit(most_labels)
     sample = chosen.select(array_to_vector(describe()).alias("features"), F.col("secret").cast("double").alias("label"))
     kinds = [r[0] for r in sample.select("label").distinct().collect()]
     if len(kinds) < 2:
@@ -160,18 +160,23 @@ def score_secrets(found: DataFrame, labelled: DataFrame, most_labels: int = 50_0
 
 
 def scan(docs: DataFrame, scratch: Scratch, labelled: DataFrame | None = None, text: str = "text", doc_id: str = "doc_id", path: str = "source") -> DataFrame:
-    """Candidates of all documents with ``score`` and ``is_secret``.
+    """Candidates of all documents with their ``contexts``, ``score`` and ``is_secret``.
+
+    Each context is judged by itself. A candidate has the score of its most suspicious
+    context, so one assignment gives a key away wherever else it stands.
 
     ``labelled`` holds reviewed findings in the form of ``candidates`` with a column
     ``secret`` (0 or 1); by default ``first_labels`` marks the certain ones, and certain
     secrets score 1 whatever the forest says.
     """
     found = scratch.materialize(candidates(docs, text, doc_id, path), "secret_candidates")
-    if labelled is not None:
-        return score_secrets(found, labelled)
-    scored, certain = score_secrets(found, first_labels(found)), certain_label() == 1
-    score = F.when(certain, 1.0).otherwise(F.col("score"))
-    return scored.select(*found.columns, score.alias("score"), (F.coalesce(certain, F.lit(False)) | F.col("is_secret")).alias("is_secret"))
+    scored = score_secrets(found, first_labels(found) if labelled is None else labelled)
+    if labelled is None:
+        certain = F.coalesce(certain_label() == 1, F.lit(False))
+        scored = scored.withColumns({"score": F.when(certain, 1.0).otherwise(F.col("score")), "is_secret": certain | F.col("is_secret")})
+    return scored.groupBy("doc_id", "text_key", "path", "candidate").agg(
+        F.sort_array(F.collect_set("before")).alias("contexts"), F.max("score").alias("score"), F.max("is_secret").alias("is_secret")
+    )
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -186,7 +191,8 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFra
         return F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
     common_value = (F.length("candidate") < 16) & (F.col("candidate").rlike("^([A-Za-z]+|[0-9]+)$") | (F.length("candidate") < 6))
-    there = F.concat(F.lit("(?<="), exactly(F.col("before")), F.lit(")"), exactly(F.col("candidate")), F.lit(r"(?!\w)"))
+    contexts = F.array_join(F.transform("contexts", exactly), "|")
+    there = F.concat(F.lit("(?<="), contexts, F.lit(")"), exactly(F.col("candidate")), F.lit(r"(?!\w)"))
     pattern = F.when(common_value, there).otherwise(exactly(F.col("candidate")))
     secret = F.struct((-F.length("candidate")).alias("order"), pattern.alias("pattern"))
     secrets = found.where("is_secret").groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(secret)).alias("_secrets"))

@@ -203,3 +203,14 @@ def test_assigned_values_of_any_form_are_masked(spark, scratch):
     docs = spark.createDataFrame([(i, t, "src", 9) for i, t in enumerate(values + others)], "doc_id long, text string, source string, n_chars long")
     texts = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.scan(docs, scratch)).collect()}
     assert [texts[i] for i in range(9)] == masked + others
+
+
+def test_one_assignment_gives_a_key_away(spark, scratch):
+    # Made-up keys, none of them a real credential: each stands in prose and in an assignment.
+    keys = [hashlib.sha1(b"twice %d" % i).hexdigest() for i in range(9)]
+    rows = [(i, f'and use {k} or commit {k} with token = "{k}"') for i, k in enumerate(keys)] + [(20 + i, f"commit {k[::-1]} is in") for i, k in enumerate(keys)]
+    docs = spark.createDataFrame([(i, t, "src", 9) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    found = secret_scan.scan(docs, scratch)
+    texts = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
+    assert found.count() == 18 and all(texts[i] == 'and use [SECRET] or commit [SECRET] with token = "[SECRET]"' for i in range(9))
+    assert all(texts[20 + i] == rows[9 + i][1] for i in range(9))
