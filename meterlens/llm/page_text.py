@@ -53,6 +53,7 @@ class Slot:
     tag: str
     side: bool
     main: bool
+    fenced: bool = False
     pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -98,11 +99,14 @@ def read_page(source: str) -> tuple[list[Slot], list[tuple[Slot, str]]]:
             continue
         above = stack[-1]
         names = " ".join(n.strip("\"'") for n in NAMES.findall(m["attributes"]))
-        own_side = tag in SIDE_TAGS or tag == "header" and not above.main or tag != "body" and bool(SIDE_NAMES.search(names))
+        named = tag != "body" and tag not in MAIN_TAGS and bool(SIDE_NAMES.search(names))
+        own_side = tag in SIDE_TAGS or tag == "header" and not above.main or named
         is_main = not own_side and (tag in MAIN_TAGS or names.lower() == "main")
-        # An article inside a page-wide form or header is still the article.
-        side = own_side or above.side and not (is_main and above.tag in ("form", "header"))
-        slot = Slot(f"{above.path}/{tag}.{re.sub(r'[0-9]+', '', names)}", tag, side, is_main or above.main)
+        # An article inside a page-wide form, header or named container is still the article,
+        # but not one inside a menu, an aside or the like, or a comment below an article.
+        fenced = above.fenced or tag in SIDE_TAGS and tag != "form" or own_side and above.main
+        side = own_side or above.side and not (is_main and not fenced)
+        slot = Slot(f"{above.path}/{tag}.{re.sub(r'[0-9]+', '', names)}", tag, side, is_main or above.main, fenced)
         slots.append(slot)
         stack.append(slot)
     text.append(source[position:])

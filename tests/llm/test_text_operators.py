@@ -134,6 +134,8 @@ def test_repeated_passages_equal_brute_force(texts, scratch):
     (None, ""), ("", ""), ("a &lt;b&gt; 3 < 4", "a <b> 3 < 4"),
     ("<nav>Menu</nav><article><h1>T&amp;t</h1><p>One&nbsp; two<br>three<p>Four</article><footer>F</footer>", "T&t\n\nOne two three\n\nFour"),
     ("<body><div class='cookie-notice'>C</div><div><p>Text</p><script>var t='</p>'</script></div><div id=comments><p>Hi</div>", "Text"),
+    ("<div class='content has-sidebar'><div><article><p>Text</article></div><div>Side</div></div>", "Text"),
+    ("<article class=category-social><p>Text<div class=comments><article>Hi</article></div></article><aside><article>Ad</article></aside>", "Text"),
 ])
 def test_main_text(page, text):
     assert page_text.main_text(page or "") == text
