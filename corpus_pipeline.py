@@ -17,7 +17,8 @@ from meterlens.session import Scratch, materialize
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    found = language.identify_language(docs, language.language_samples(docs))
+    samples = language.language_samples(docs)
+    found = language.identify_language(docs, samples, margins=language.learn_margins(docs, samples))
     return found.where("NOT lang_rejected").select(*docs.columns)
 
 

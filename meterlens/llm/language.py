@@ -3,13 +3,15 @@
 A text is compressed once per language with a zstandard dictionary that holds raw
 text of that language; the language whose dictionary gives the smallest output
 wins. Long texts are compressed block by block, so a dictionary helps along the
-whole text and memory stays bounded. When the two best sizes lie too close
-together the answer is marked as rejected.
+whole text and memory stays bounded. When the two best sizes lie closer together
+than in clean texts of that length, the answer is marked as rejected.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from meterlens.llm import common
 
 UNDETERMINED = "und"
+#: Text lengths in bytes from which on a margin of its own holds.
+LENGTHS = (0, 25, 50, 100, 200, 400, 800, 1600, 3200, 6400, 12_800, 25_600)
+SHORT = 400
 SEPARATORS = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))
 
 
@@ -26,6 +31,58 @@ def letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(SEPARATORS).split())
 
 
+def compressed_sizes(samples: dict[str, bytes], block_bytes: int = 32_768, level: int = 5) -> Callable[[bytes], list[int]]:
+    """A function that gives a text's size under each language's dictionary.
+
+    Whole bytes are too coarse for a short text, so it counts together with its second
+    parts from up to 15 places on.
+    """
+    import zstandard as zstd
+
+    packers = []
+    for sample in samples.values():
+        content = zstd.ZstdCompressionDict(sample, dict_type=zstd.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(level=level)
+        packers.append(zstd.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False))
+
+    def sizes(data: bytes) -> list[int]:
+        blocks = [data[i : i + block_bytes] for i in range(0, len(data), block_bytes)]
+        if len(data) < SHORT:
+            blocks += [data[i:] for i in range(0, len(data), len(data) // 16 + 1)][1:]
+        return [sum(len(p.compress(b)) for b in blocks) for p in packers]
+
+    return sizes
+
+
+def margin(sizes: list[int]) -> float:
+    """How far the second best size lies above the best one, as a share of the best."""
+    best, second = sorted(sizes)[:2] if len(sizes) > 1 else (1, 2)
+    return (second - best) / best
+
+
+def least_margin(margins: list[float], size: int) -> float:
+    """The margin for a text of ``size`` bytes: the smaller one of the two next ``LENGTHS``."""
+    i = bisect_right(LENGTHS, size)
+    return min(margins[i - 1 : i + 1])
+
+
+def clean_margins(samples: dict[str, bytes], texts: dict[str, list[str]], lost: float = 0.005) -> list[float]:
+    """For each of ``LENGTHS``, the margin that all but a share ``lost`` of clean texts reach.
+
+    ``texts`` holds texts per language that are in no dictionary. They are cut to each
+    length; those whose language isn't found don't count. Without texts, only ties
+    are below the margin.
+    """
+    sizes, names = compressed_sizes(samples), list(samples)
+    data = [(names.index(k), letters(t)) for k, v in texts.items() if k in samples for t in v]
+    limits = [0.0]
+    for length in LENGTHS[1:]:
+        found = [(k, sizes(d[:length])) for k, d in data if len(d) >= length]
+        right = sorted(margin(s) for k, s in found if s[k] == min(s))
+        limits.append(right[int(lost * len(right))] if right else 0.0)
+    return limits
+
+
 def language_samples(
     docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
     docs_per_language: int = 120, chars_per_doc: int = 1000,
@@ -35,10 +92,27 @@ def language_samples(
     A bounded sample: the ``docs_per_language`` documents of a language with the
     smallest hash of their id, ``chars_per_doc`` characters from the middle of each.
     """
+    parts = sample_texts(docs, text, lang, doc_id, 0, docs_per_language, chars_per_doc)
+    return {k: letters("\n".join(v)) for k, v in parts.items()}
+
+
+def learn_margins(
+    docs: DataFrame, samples: dict[str, bytes], text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
+    skip: int = 120, docs_per_language: int = 250, chars_per_doc: int = 26_000,
+) -> list[float]:
+    """``clean_margins`` of the labelled documents that follow the ``skip`` ones of a
+    language which ``language_samples`` took."""
+    return clean_margins(samples, sample_texts(docs, text, lang, doc_id, skip, docs_per_language, chars_per_doc))
+
+
+def sample_texts(
+    docs: DataFrame, text: str, lang: str, doc_id: str, skip: int, docs_per_language: int, chars_per_doc: int
+) -> dict[str, list[str]]:
+    """Parts of labelled documents per language, in the order of their ids' hashes."""
     order = Window.partitionBy("lang").orderBy("h", "id")
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     ids = labelled.select(F.col(lang).alias("lang"), F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h"))
-    chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
+    chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n").between(skip + 1, skip + docs_per_language))
     middle = F.greatest(F.lit(1), F.floor((F.length(text) - chars_per_doc) / 2)).cast("int")
     parts = (
         labelled.select(F.col(doc_id).alias("id"), F.substring(text, middle, F.lit(chars_per_doc)).alias("part"))
@@ -49,45 +123,36 @@ def language_samples(
     samples: dict[str, list[str]] = {row.lang: [] for row in counts}
     for row in sorted(parts, key=lambda r: (r.h, r.id, r.part)):
         samples[row.lang].append(row.part)
-    return {k: letters("\n".join(v)) for k, v in samples.items()}
+    return samples
 
 
 def identify_language(
     docs: DataFrame, samples: dict[str, bytes], text: str = "text", keep: list[str] | None = None,
-    min_margin: float = 0.004, min_bytes: int = 100, block_bytes: int = 32_768, level: int = 5,
+    margins: list[float] | None = None, block_bytes: int = 32_768, level: int = 5,
 ) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``lang_rejected``.
 
     ``lang_pred`` is the language with the smallest compressed size; on ties, the
     one that ``samples`` lists first. It is ``und``, with score 0 and rejected, for a
     text that is NULL or has no letter, and for every text when there are no samples.
-    ``lang_rejected`` also marks texts whose second best size is less than
-    ``min_margin`` (a share of the best) above the best one. Texts with under
-    ``min_bytes`` of letters are too short for that margin to mean anything; they keep
-    their best guess.
+    ``lang_rejected`` also marks ties and texts whose second best size is less above the
+    best one than ``margins`` asks for their length (see ``learn_margins``).
     """
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 
     def start():
-        import zstandard as zstd
-
         names = list(shared.value)
-        packers = []
-        for name in names:
-            content = zstd.ZstdCompressionDict(shared.value[name], dict_type=zstd.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=level)
-            packers.append(zstd.ZstdCompressor(dict_data=content, write_content_size=False, write_dict_id=False))
+        sizes_of = compressed_sizes(shared.value, block_bytes, level)
 
         def judge(value: str | None) -> tuple[str, float, bool]:
             if not value or not names or not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0, True
             data = letters(value)
-            blocks = [data[i : i + block_bytes] for i in range(0, len(data), block_bytes)]
-            sizes = [sum(len(p.compress(b)) for b in blocks) for p in packers]
-            best = min(sizes)
+            sizes = sizes_of(data)
+            best, above = min(sizes), margin(sizes)
             score = 1 / sum(math.exp(best - s) for s in sizes)
-            near = sorted(sizes)[1] - best if len(sizes) > 1 else best
-            return names[sizes.index(best)], score, len(data) >= min_bytes and near < min_margin * best
+            limit = least_margin(margins, len(data)) if margins else 0.0
+            return names[sizes.index(best)], score, above == 0 or above < limit
 
         return lambda texts: [list(c) for c in zip(*map(judge, texts), strict=True)] or [[], [], []]
 
@@ -102,6 +167,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them."""
     docs = common.load(spark, tables_dir, "documents")
-    samples = language_samples(docs.where(~held_out()))
-    found = identify_language(docs, samples, keep=["doc_id"])
+    known = docs.where(~held_out())
+    samples = language_samples(known)
+    found = identify_language(docs, samples, keep=["doc_id"], margins=learn_margins(known, samples))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "lang_rejected")

@@ -216,3 +216,21 @@ def test_one_assignment_gives_a_key_away(spark, scratch):
     texts = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
     assert found.count() == 18 and all(texts[i] == 'and use [SECRET] or commit [SECRET] with token = "[SECRET]"' for i in range(9))
     assert all(texts[20 + i] == rows[9 + i][1] for i in range(9))
+
+
+def test_texts_in_no_learned_language_are_rejected(spark, sf001):
+    # Made-up texts: random letters, and one Italian, Dutch and Polish sentence each.
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("cast(doc_id AS string) AS doc_id", "text", "lang")
+    draw = random.Random(3)
+    others = ["".join(draw.choices(string.ascii_lowercase + "    ", k=400)) for _ in range(50)] + [
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza e devono agire gli uni verso gli altri",
+        "Alle mensen worden vrij en gelijk in waardigheid en rechten geboren. Zij zijn begiftigd met verstand en geweten, en behoren zich jegens elkander zo te gedragen",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni postępować w duchu braterstwa",
+    ]
+    samples = language.language_samples(docs, docs_per_language=40)
+    margins = language.learn_margins(docs, samples, skip=40)
+    both = docs.unionByName(spark.createDataFrame([(f"other {i}", t, None) for i, t in enumerate(others)], docs.schema))
+    found = language.identify_language(both, samples, keep=["doc_id"], margins=margins)
+    rejected = {r.doc_id: r.lang_rejected for r in found.collect()}
+    assert sum(rejected.pop(f"other {i}") for i in range(len(others))) >= len(others) - 1
+    assert sum(rejected.values()) <= 0.03 * len(rejected)
