@@ -115,6 +115,28 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def map_stream(
+    df: DataFrame, fields: str, start: Callable[[], Callable[[Iterator[pa.RecordBatch]], Iterator[list]]]
+) -> DataFrame:
+    """Turn each partition's stream of Arrow batches into rows with columns ``fields``.
+
+    ``start`` runs once per task and returns the function that turns the batches into
+    lists of columns. Use it where rows that follow each other belong together.
+    """
+    session.ship_package()
+    schema = StructType.fromDDL(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(schema)
+        for found in start()(batches):
+            columns = [pa.array(v, type=f.type) for v, f in zip(found, target, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
 def byte_texts(column: pa.Array) -> list[bytes]:
     """A string column's UTF-8 bytes, NULL as empty."""
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
