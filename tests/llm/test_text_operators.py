@@ -228,9 +228,18 @@ def test_texts_in_no_learned_language_are_rejected(spark, sf001):
         "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem i powinni postępować w duchu braterstwa",
     ]
     samples = language.language_samples(docs, docs_per_language=40)
-    margins = language.learn_margins(docs, samples, skip=40)
+    limits = language.learn_limits(docs, samples, skip=40)
     both = docs.unionByName(spark.createDataFrame([(f"other {i}", t, None) for i, t in enumerate(others)], docs.schema))
-    found = language.identify_language(both, samples, keep=["doc_id"], margins=margins)
+    found = language.identify_language(both, samples, keep=["doc_id"], limits=limits)
     rejected = {r.doc_id: r.lang_rejected for r in found.collect()}
     assert sum(rejected.pop(f"other {i}") for i in range(len(others))) >= len(others) - 1
     assert sum(rejected.values()) <= 0.03 * len(rejected)
+
+
+def test_short_clean_texts_keep_their_language(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("lang IS NOT NULL")
+    samples = language.language_samples(docs, docs_per_language=40)
+    limits = language.learn_limits(docs, samples, skip=40)
+    short = docs.selectExpr("doc_id", "lang", "substring(text, 50, 70) AS text").where("length(text) = 70")
+    found = language.identify_language(short, samples, keep=["lang"], limits=limits).collect()
+    assert len(found) > 100 and sum(r.lang_rejected for r in found) < 0.05 * len(found)
