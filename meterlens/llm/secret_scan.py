@@ -34,9 +34,12 @@ ASSIGNMENT = (
 )
 OPENING = r"(?:\\?[\"'])?"
 VALUE = (
-    r"(?:\\\"[^\"\r\n]+(?=\\\")|\"[^\"\r\n]*+(?:(?<=\\)\"[^\"\r\n]*+){0,20}+(?=\")|'[^'\r\n]++(?=')"
-    r"|[^\s\"'<>,;&=]++(?:[,;&=](?!\w{1,40}[=:])[^\s\"'<>,;&=]*+){0,50}+)"
+    r"(?:\\\"[^\"\r\n]+(?=\\\")|\"[^\"\r\n]*+(?:(?<=\\)\"[^\"\r\n]*+)*+(?=\")|'[^'\r\n]++(?=')"
+    r"|[^\s\"'<>,;&=]++(?:[,;&=](?!\w{1,40}[=:])[^\s\"'<>,;&=]*+)*+)"
 )
+#: The password in an address such as ``scheme://name:password@host``.
+LOGIN = r"://[^\s:/@\"'<>]*+:"
+LOGIN_VALUE = r"[^\s/@\"'<>]++(?=@)"
 VALUE_END = r"[.,;:=)\]}>\\|*]+\z"
 ASSIGNED = r"(?i)[=:]>?\s*(?:(?:bearer|basic)\s+)?\\?[\"']?$"
 HARMLESS_WORDS = r"(?i)(hash|commit|sha\d*|md5|checksum|digest|uuid|guid|revision|version|card|iban|phone|isbn|order|invoice)"
@@ -73,6 +76,7 @@ def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path
     """
     runs = F.transform(F.split(text, RUN_END), lambda p: F.struct(p.alias("piece"), F.lit(False).alias("assigned")))
     values = F.regexp_extract_all(text, F.lit(ASSIGNMENT + VALUE), F.lit(0))
+    values = F.concat(values, F.regexp_extract_all(text, F.lit(LOGIN + LOGIN_VALUE), F.lit(0)))
     values = F.transform(values, lambda p: F.struct(p.alias("piece"), F.lit(True).alias("assigned")))
     pieces = docs.select(
         F.col(doc_id).alias("doc_id"), _text_key(doc_id, text).alias("text_key"),
@@ -80,7 +84,7 @@ def candidates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", path
     )
     near = F.substring("piece", -(F.length("candidate") + 80), F.lit(80))
     found = pieces.where(F.col("assigned") | F.col("piece").rlike(CANDIDATE))
-    head = F.regexp_extract("piece", f"^{ASSIGNMENT}{OPENING}", 0)
+    head = F.regexp_extract("piece", f"^(?:{LOGIN}|{ASSIGNMENT}{OPENING})", 0)
     value = F.regexp_replace(F.substring("piece", F.length(head) + 1, F.length("piece")), VALUE_END, "")
     found = found.withColumn("candidate", F.when(F.col("assigned"), value).otherwise(F.regexp_extract("piece", CANDIDATE, 0)))
     found = found.where(~F.col("assigned") | (F.col("candidate") != "") & ~F.col("candidate").rlike(rf"^{KEY}{{16,}}+\z"))
@@ -116,8 +120,8 @@ def describe() -> Column:
 def certain_label() -> Column:
     """1 for a certain secret, 0 for a certain false alarm, else NULL.
 
-    Secrets: mixed letters and digits, or letters that form no words, assigned to a
-    credential name. False alarms: numbers and text made of words, unless quoted as the
+    Secrets: passwords in addresses, and mixed letters and digits, or letters that form no
+    words, assigned to a credential name. False alarms: numbers and text made of words, unless quoted as the
     value of a credential name, placeholders, and values named as hashes or ids.
     All else stays out, for the forest to judge. A run of letters alone is no sign of
     words, as every other random key holds one.
@@ -132,7 +136,7 @@ def certain_label() -> Column:
     odd = (size >= 16) & (_word_share() < 0.5) & F.col("candidate").rlike(r"^[A-Za-z0-9+/_=\-]*[A-Za-z][A-Za-z0-9+/_=\-]*$")
     plain = F.col("candidate").rlike(r"^[0-9+/_=\-]+$") | words
     secret = named & assigned & (mixed | odd)
-    return F.when(placeholder, 0.0).when(secret, 1.0).when(plain & ~(named & assigned & quoted) | harmless & ~named, 0.0)
+    return F.when(placeholder, 0.0).when(secret | F.col("before").startswith("://"), 1.0).when(plain & ~(named & assigned & quoted) | harmless & ~named, 0.0)
 
 
 def first_labels(found: DataFrame) -> DataFrame:
@@ -183,7 +187,7 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFra
     """``docs`` with every confirmed secret in ``text`` replaced by ``mark``, and
     ``n_chars`` set to the new length. Columns and all other documents stay as they are.
 
-    Secrets go wherever they stand in the text. A short value that could be a common word
+    Secrets go wherever they stand in the text, but not inside a longer word. A short value that could be a common word
     or number goes only where it is assigned.
     """
 
@@ -193,7 +197,9 @@ def redact(docs: DataFrame, found: DataFrame, mark: str = "[SECRET]") -> DataFra
     common_value = (F.length("candidate") < 16) & (F.col("candidate").rlike("^([A-Za-z]+|[0-9]+)$") | (F.length("candidate") < 6))
     contexts = F.array_join(F.transform("contexts", exactly), "|")
     there = F.concat(F.lit("(?<="), contexts, F.lit(")"), exactly(F.col("candidate")), F.lit(r"(?!\w)"))
-    pattern = F.when(common_value, there).otherwise(exactly(F.col("candidate")))
+    start = F.when(F.col("candidate").rlike("^[A-Za-z0-9]"), r"(?<![A-Za-z0-9])").otherwise("")
+    end = F.when(F.col("candidate").rlike("[A-Za-z0-9]$"), r"(?![A-Za-z0-9])").otherwise("")
+    pattern = F.when(common_value, there).otherwise(F.concat(start, exactly(F.col("candidate")), end))
     secret = F.struct((-F.length("candidate")).alias("order"), pattern.alias("pattern"))
     secrets = found.where("is_secret").groupBy(F.col("text_key").alias("_key")).agg(F.sort_array(F.collect_set(secret)).alias("_secrets"))
     put = re.sub(r"([\\$])", r"\\\1", mark)

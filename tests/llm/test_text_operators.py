@@ -207,6 +207,17 @@ def test_assigned_values_of_any_form_are_masked(spark, scratch):
     assert [texts[i] for i in range(9)] == masked + others
 
 
+def test_long_values_go_whole_and_words_stay(spark, scratch):
+    # Made-up passwords, none of them a real credential.
+    quotes, commas = 'k7\\" x2' * 400, ",".join(f"a{i}b" for i in range(3000))
+    rows = [f'secret = "{quotes}"', f"token={commas} end", 'password = "a1b2c3" and xa1b2c3yy', "see postgres://bob:S3cr3tPw@db/x here"]
+    docs = spark.createDataFrame([(i, t, "src", 9) for i, t in enumerate(rows)], "doc_id long, text string, source string, n_chars long")
+    texts = {r.doc_id: r.text for r in secret_scan.redact(docs, secret_scan.scan(docs, scratch)).collect()}
+    assert [texts[i] for i in range(4)] == [
+        'secret = "[SECRET]"', "token=[SECRET] end", 'password = "[SECRET]" and xa1b2c3yy', "see postgres://bob:[SECRET]@db/x here"
+    ]
+
+
 def test_one_assignment_gives_a_key_away(spark, scratch):
     # Made-up keys, none of them a real credential: each stands in prose and in an assignment.
     keys = [hashlib.sha1(b"twice %d" % i).hexdigest() for i in range(9)]
