@@ -27,6 +27,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.operators.quantiles import value_ranks
+from meterlens.session import Scratch
+
 
 def accuracy(scored: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
     return scored.groupBy(*keys).agg(
@@ -95,3 +98,27 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.when(judged > 0, F.sum("n_hits") / judged).alias("accuracy"),
         *_area_columns(),
     )
+
+
+def alarm_thresholds(scored: DataFrame, models: Sequence[str], allowed: Sequence[int], scratch: Scratch) -> DataFrame:
+    """Per model and allowed number of false alarms in 1,000 genuine samples: the smallest
+    genuine score that keeps to it as a threshold, and the shares of genuine and tampered
+    samples above it. Scores are ranked over all tasks, never in one.
+
+    A model without genuine samples has ``n_genuine`` 0 and NULLs. The result reads a table
+    of ``scratch``.
+    """
+    spark = scored.sparkSession
+    cells = spark.createDataFrame([(m, a) for m in models for a in allowed], "model string, false_per_1000 int")
+    above = F.col("_n") - F.col("_end")
+    thresholds = (
+        value_ranks(scored.where("label = 0 AND score IS NOT NULL"), "model", "score", scratch)
+        .join(F.broadcast(cells), "model")
+        .where(above * 1000 <= F.col("false_per_1000") * F.col("_n"))
+        .groupBy("model", "false_per_1000")
+        .agg(F.min("score").alias("threshold"), F.max("_n").alias("n_genuine"), (F.max(above) / F.max("_n")).alias("false_share"))
+    )
+    theft = scored.where("label = 1 AND score IS NOT NULL").join(F.broadcast(thresholds), "model")
+    caught = theft.groupBy("model", "false_per_1000").agg(F.avg((F.col("score") > F.col("threshold")).cast("double")).alias("caught_share"))
+    found = cells.join(thresholds, ["model", "false_per_1000"], "left").join(caught, ["model", "false_per_1000"], "left")
+    return found.na.fill(0, ["n_genuine"]).select("model", "false_per_1000", "threshold", "n_genuine", "false_share", "caught_share")

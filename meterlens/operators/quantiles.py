@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from meterlens.session import Scratch
 
 
-def exact_quantiles(values: DataFrame, group: str, value: str, fractions: Sequence[float], scratch: Scratch) -> DataFrame:
-    """One row per group: ``group`` and ``quantiles``, in the order of ``fractions``.
+def value_ranks(values: DataFrame, group: str, value: str, scratch: Scratch) -> DataFrame:
+    """One row per group and distinct value: ``_c`` rows hold it, ``_end`` hold it or a
+    smaller one, ``_n`` are in the group.
 
     ``values`` holds ``group, value`` rows with non-NULL values. The result reads a table
     of ``scratch``, so write it before the scratch scope ends.
@@ -35,7 +36,13 @@ def exact_quantiles(values: DataFrame, group: str, value: str, fractions: Sequen
     )
     inside = Window.partitionBy(group, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = part.withColumn("_last", F.sum("_c").over(inside)).join(starts, [group, "_part"])
-    end = F.col("_start") + F.col("_last")
+    return ranked.select(group, value, "_c", (F.col("_start") + F.col("_last")).alias("_end"), "_n")
+
+
+def exact_quantiles(values: DataFrame, group: str, value: str, fractions: Sequence[float], scratch: Scratch) -> DataFrame:
+    """One row per group: ``group`` and ``quantiles``, in the order of ``fractions``.
+    ``values`` and ``scratch`` are as in ``value_ranks``."""
+    ranked, end = value_ranks(values, group, value, scratch), F.col("_end")
 
     def at(rank):
         return F.max(F.when((rank >= end - F.col("_c")) & (rank < end), F.col(value)))

@@ -326,12 +326,15 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fleet-wide model per type (MLlib), trained on all customers' train
-    rows and evaluated on the pooled test rows."""
+    rows and evaluated on the pooled test rows; NULL metrics without train rows."""
     rows = []
     with session.Scratch(spark) as scratch:
         smp = scratch.materialize(training_samples(profile_jobs.prepared(spark, tables_dir)), "pooled_samples")
         n_train = smp.where(F.col("split") == "train").count()
         for name in pooled.POOLED_MODELS:
+            if n_train == 0:
+                rows.append((name, 0, smp.where(F.col("split") == "test").count(), None, None, None))
+                continue
             scored = scratch.materialize(pooled.fit_and_score(smp, name, 28, seed=1), f"pooled_scores_{name}")
             acc = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
             roc, pr = pooled.binary_areas(scored)
