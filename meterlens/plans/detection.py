@@ -164,12 +164,12 @@ def detect_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_trees_time_split(spark: SparkSession, tables_dir: str, cutoff: str = features.TIME_CUTOFF) -> DataFrame:
     """Per-customer tree detectors trained before ``cutoff`` and evaluated
-    from it on; writes the train and test sample tables and the metrics."""
+    from it on; writes the samples, one folder for each part, and the metrics."""
     genuine = profile_jobs.prepared(spark, tables_dir)
     with session.Scratch(spark) as scratch:
-        smp = scratch.materialize(training_samples(genuine, SEED, "time", cutoff), "time_samples")
-        session.write_table(smp.where(F.col("split") == "train"), "train_samples")
-        session.write_table(smp.where(F.col("split") == "test"), "test_samples")
+        samples = training_samples(genuine, SEED, "time", cutoff)
+        # An empty table partitioned by folders has no columns to read back.
+        smp = spark.read.schema(samples.schema).parquet(session.write_table(samples, "time_samples", ["split"]))
         scores = scratch.materialize(grouped.fit_and_score(smp, ["meter_id"], TREE_MODELS, seed=1), "time_scores")
         days = smp.where(F.col("attack") == 0).groupBy("meter_id").agg(
             F.count_if(F.col("split") == "train").alias("n_train_days"),
@@ -294,34 +294,35 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     them back and check that scoring and assignment give the same answers as the
     fitted models did before they were saved.
     One row per meter and model: rows scored and rows that agree."""
-    genuine = profile_jobs.prepared(spark, tables_dir)
-    smp = session.materialize(training_samples(genuine), "training_samples")
-    models = grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1)
-    models_path = stores.write_models(models, session.new_table_path(spark, "models"))
-    before = session.materialize(grouped.score_models(smp, models, ["meter_id"]), "scores")
-    after = grouped.score_models(smp, stores.read_models(spark, models_path), ["meter_id"])
-    keys = ["meter_id", "day", "attack", "model"]
-    trees = (
-        before.alias("b").join(after.alias("a"), keys, "full_outer")
-        .groupBy("meter_id", "model")
-        .agg(
-            F.count(F.lit(1)).alias("n_scored"),
-            F.count_if((F.col("b.prediction") == F.col("a.prediction")) & (F.col("b.score") == F.col("a.score"))).alias("n_same"),
+    with session.Scratch(spark) as scratch:
+        genuine = profile_jobs.prepared(spark, tables_dir)
+        smp = scratch.materialize(training_samples(genuine), "training_samples")
+        models = grouped.fit_models(smp, ["meter_id"], TREE_MODELS, seed=1)
+        models_path = stores.write_models(models, session.new_table_path(spark, "models"))
+        before = scratch.materialize(grouped.score_models(smp, models, ["meter_id"]), "scores")
+        after = grouped.score_models(smp, stores.read_models(spark, models_path), ["meter_id"])
+        keys = ["meter_id", "day", "attack", "model"]
+        trees = (
+            before.alias("b").join(after.alias("a"), keys, "full_outer")
+            .groupBy("meter_id", "model")
+            .agg(
+                F.count(F.lit(1)).alias("n_scored"),
+                F.count_if((F.col("b.prediction") == F.col("a.prediction")) & (F.col("b.score") == F.col("a.score"))).alias("n_same"),
+            )
         )
-    )
-    feats = features.features_28(genuine)
-    centroids = grouped.kmeans_centroids(feats, ["meter_id"], k=3, seed=1)
-    centroids_path = stores.write_models(centroids, session.new_table_path(spark, "kmeans_models"))
-    fresh = clustering.assign_clusters(feats, centroids)
-    reloaded = clustering.assign_clusters(feats, stores.read_models(spark, centroids_path))
-    km = (
-        fresh.select("meter_id", "day", F.col("cluster").alias("c1"))
-        .join(reloaded.select("meter_id", "day", F.col("cluster").alias("c2")), ["meter_id", "day"], "full_outer")
-        .groupBy("meter_id")
-        .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(F.col("c1") == F.col("c2")).alias("n_same"))
-        .select("meter_id", F.lit("kmeans").alias("model"), "n_scored", "n_same")
-    )
-    return trees.unionByName(km)
+        feats = features.features_28(genuine)
+        centroids = grouped.kmeans_centroids(feats, ["meter_id"], k=3, seed=1)
+        centroids_path = stores.write_models(centroids, session.new_table_path(spark, "kmeans_models"))
+        fresh = clustering.assign_clusters(feats, centroids)
+        reloaded = clustering.assign_clusters(feats, stores.read_models(spark, centroids_path))
+        km = (
+            fresh.select("meter_id", "day", F.col("cluster").alias("c1"))
+            .join(reloaded.select("meter_id", "day", F.col("cluster").alias("c2")), ["meter_id", "day"], "full_outer")
+            .groupBy("meter_id")
+            .agg(F.count(F.lit(1)).alias("n_scored"), F.count_if(F.col("c1") == F.col("c2")).alias("n_same"))
+            .select("meter_id", F.lit("kmeans").alias("model"), "n_scored", "n_same")
+        )
+        return session.materialize(trees.unionByName(km), "model_agreement")
 
 
 def detect_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
