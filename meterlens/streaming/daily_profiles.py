@@ -1,29 +1,27 @@
 """Daily profiles kept up to date while readings arrive as a stream.
 
 Readings (``meter_id, ts, kw``, plus any other columns) arrive as files in a
-folder, in any order and batch sizes; a reading may be months late. Each
-micro-batch is summed into usable kW and counts per hour of its meter-days, and
-merged into the profile table: the months it touches are written anew, with the
-other months left as they are.
-
-A batch counts once its commit marker is complete. The marker names the folder
-of every month, so readers see whole batches only. A batch that stopped half-way
-runs again from the last committed state; one that had committed is skipped. The
-query keeps no aggregation state and no watermark drops late rows. Replaced month
-folders stay on disk for readers that still use them. A table belongs to one
-checkpoint folder.
+folder, in any order and batch sizes; a reading may be months late. Spark's
+streaming aggregation keeps the hourly means of every meter-day in its state, and
+each batch writes the whole profile of the meter-days that it changed. A batch that
+runs again writes the same rows, so the newest row of a meter-day is always right.
+
+The state grows with the number of meter-days. For large fleets, keep it in RocksDB
+(``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlens.functions.arrays import HOURS, is_valid_profile, n_present
+from meterlens.functions.arrays import is_valid_profile
+from meterlens.operators.readings import daily_profiles
 
 READING_SCHEMA = T.StructType([
     T.StructField("meter_id", T.StringType()),
@@ -32,80 +30,22 @@ READING_SCHEMA = T.StructType([
     T.StructField("kw", T.DoubleType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
 ])
+PROFILES = "meter_id string, day date, power array<double>, n_hours int"
+
+
+def append_batch(rows: DataFrame, table_path: str, batch_id: int) -> str:
+    """Write a batch's rows to a folder of its own, and return that."""
+    target = f"{table_path}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    rows.write.parquet(target)
+    return target
 
 
-def hourly_totals(readings: DataFrame, hours: int = HOURS) -> DataFrame:
-    """Per meter-day, the sum and count of usable kW in each hour."""
-    usable = F.when(~F.isnan("kw"), F.col("kw"))
-    timed = (
-        readings.where(F.col("ts").isNotNull())
-        .withColumn("day", F.to_date("ts"))
-        .withColumn("hour", F.hour("ts"))
-    )
-    aggs = []
-    for h in range(hours):
-        in_hour = F.when(F.col("hour") == h, usable)
-        aggs += [F.sum(in_hour).alias(f"s{h}"), F.count(in_hour).alias(f"c{h}")]
-    return timed.groupBy("meter_id", "day").agg(*aggs)
-
-
-def totals_to_profiles(totals: DataFrame, hours: int = HOURS) -> DataFrame:
-    power = F.array(*[F.when(F.col(f"c{h}") > 0, F.col(f"s{h}") / F.col(f"c{h}")) for h in range(hours)])
-    return (
-        totals.select("meter_id", "day", power.alias("power"))
-        .withColumn("n_hours", n_present("power"))
-        .withColumn("is_valid", is_valid_profile("power"))
-    )
-
-
-def commits(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Folders of the completed commit markers by batch id."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/commits/*/*/_SUCCESS")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    folders = [f.getPath().getParent().toString() for f in found]
-    return {int(f.rsplit("/batch-", 1)[1].split("/")[0]): f for f in sorted(folders, reverse=True)}
-
-
-def month_folders(spark: SparkSession, done: dict[int, str]) -> dict[str, str]:
-    """The current folder of every month, from the newest commit."""
-    if not done:
-        return {}
-    return dict(spark.read.schema("month string, folder string").parquet(done[max(done)]).collect())
-
-
-def commit(spark: SparkSession, table_path: str, batch_id: int, attempt: str, months: dict[str, str]) -> None:
-    """Make a batch count: write its marker, the folder of every month."""
-    listed = spark.createDataFrame(sorted(months.items()), "month string, folder string")
-    listed.coalesce(1).write.parquet(f"{table_path}/commits/batch-{batch_id}/{attempt}")
-
-
-def _sum_totals(parts: DataFrame, keys: list[str], hours: int) -> DataFrame:
-    names = [f"{kind}{h}" for h in range(hours) for kind in ("s", "c")]
-    return parts.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in names])
-
-
-def merge_batch(table_path: str, hours: int = HOURS):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = commits(spark, table_path)
-        if batch_id in done:
-            return
-        months = month_folders(spark, done)
-        attempt = uuid.uuid4().hex
-        new = hourly_totals(batch.select("meter_id", "ts", "kw"), hours).withColumn("month", F.date_format("day", "yyyy-MM"))
-        new.write.partitionBy("month").parquet(f"{table_path}/changes/{attempt}")
-        changes = spark.read.schema(new.schema).parquet(f"{table_path}/changes/{attempt}")
-        touched = [r.month for r in changes.select("month").distinct().collect()]
-        before = [months[m] for m in touched if m in months]
-        if before:
-            stored = spark.read.schema(new.drop("month").schema).parquet(*before)
-            changes = changes.unionByName(stored.withColumn("month", F.date_format("day", "yyyy-MM")))
-        merged = _sum_totals(changes, ["meter_id", "day", "month"], hours)
-        merged.write.partitionBy("month").parquet(f"{table_path}/profiles/{attempt}")
-        months |= {m: f"{table_path}/profiles/{attempt}/month={m}" for m in touched}
-        commit(spark, table_path, batch_id, attempt, months)
-
-    return write
+def newest(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The newest row of each meter-day in a table written by ``append_batch``."""
+    rows = spark.read.schema(f"{schema}, batch long, attempt string").parquet(table_path)
+    names = [c for c in rows.columns if c not in ("batch", "attempt")]
+    last = rows.groupBy("meter_id", "day").agg(F.max_by(F.struct(*names), "batch").alias("_row"))
+    return last.select("_row.*")
 
 
 def start(
@@ -116,33 +56,31 @@ def start(
     files_per_batch: int | None = None,
     available_now: bool = True,
     schema: T.StructType = READING_SCHEMA,
+    then: Callable[[SparkSession, str, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the job: read Parquet reading files arriving in ``source_path``
-    and merge each batch into the profile table at ``table_path``.
+    and write the changed profiles of each batch to ``table_path``.
 
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it runs until stopped. Restarting with the same
-    ``checkpoint_path`` continues from the saved progress.
+    ``checkpoint_path`` continues from the saved progress. ``then`` is called after each
+    batch with the folder of its changed profiles and its number.
     """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source_path)
-    writer = (
-        stream.select("meter_id", "ts", "kw")
-        .writeStream.foreachBatch(merge_batch(table_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        target = append_batch(changed, table_path, batch_id)
+        if then:
+            then(changed.sparkSession, target, batch_id)
+
+    profiles = daily_profiles(reader.parquet(source_path).select("meter_id", "ts", "kw"))
+    writer = profiles.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_profiles(spark: SparkSession, table_path: str, hours: int = HOURS, months: list[str] | None = None) -> DataFrame:
-    """The profile table after the last committed batch, one row per meter-day.
-    ``months`` ('2016-03') reads only these."""
-    current = month_folders(spark, commits(spark, table_path))
-    folders = [f for m, f in current.items() if months is None or m in months]
-    kinds = ", ".join(f"s{h} double, c{h} long" for h in range(hours))
-    rows = spark.read.schema(f"meter_id string, day date, {kinds}")
-    totals = rows.parquet(*folders) if folders else spark.createDataFrame([], f"meter_id string, day date, {kinds}")
-    return totals_to_profiles(totals, hours)
+def read_profiles(spark: SparkSession, table_path: str) -> DataFrame:
+    """The profile table after the last batch, one row per meter-day."""
+    return newest(spark, table_path, PROFILES).withColumn("is_valid", is_valid_profile("power"))

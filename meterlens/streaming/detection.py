@@ -1,19 +1,13 @@
 """Theft scores kept up to date while readings arrive as a stream.
 
-Each micro-batch is merged into the profile table of
-:mod:`meterlens.streaming.daily_profiles`. The meter-days it changed are then scored
-with the customer's stored detectors, if they are valid and lie after the days that
-these were trained on. New scores replace the old ones of their day; a day that is no
-longer valid loses its scores.
-
-The results table has one folder per month and commit markers like the profile table,
-so a batch that stopped between the two tables is finished when it runs again.
+Each batch of :mod:`meterlens.streaming.daily_profiles` leaves the profiles that it
+changed. Those that are valid and lie after the days that the customer's stored
+detectors were trained on are scored. A changed day's row replaces its earlier one, and a
+day that is no longer valid gets a row without scores.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +18,7 @@ from meterlens.operators.readings import valid_days
 from meterlens.sources import stores
 from meterlens.streaming import daily_profiles as table
 
-SCORES = "meter_id string, day date, model string, mean double, score double, prediction int"
+SCORES = "meter_id string, day date, scores array<struct<model: string, mean: double, score: double, prediction: int>>"
 
 
 def score_days(days: DataFrame, models: DataFrame) -> DataFrame:
@@ -38,38 +32,6 @@ def score_days(days: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def score_batch(profiles_path: str, scores_path: str, models_path: str):
-    merge_profiles = table.merge_batch(profiles_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        merge_profiles(batch, batch_id)
-        spark = batch.sparkSession
-        done = table.commits(spark, scores_path)
-        if batch_id in done:
-            return
-        folders = table.month_folders(spark, done)
-        attempt = uuid.uuid4().hex
-        changed = batch.where("ts IS NOT NULL").select("meter_id", F.to_date("ts").alias("day")).distinct()
-        changed.write.parquet(f"{scores_path}/changes/{attempt}")
-        changed = spark.read.schema("meter_id string, day date").parquet(f"{scores_path}/changes/{attempt}")
-        month = F.date_format("day", "yyyy-MM").alias("month")
-        touched = [r.month for r in changed.select(month).distinct().collect()]
-
-        days = table.read_profiles(spark, profiles_path, months=touched).join(changed, ["meter_id", "day"], "left_semi")
-        scores = score_days(valid_days(days), stores.read_models(spark, models_path))
-        before = [folders.pop(m) for m in touched if m in folders]
-        if before:
-            kept = spark.read.schema(SCORES).parquet(*before).join(changed, ["meter_id", "day"], "left_anti")
-            scores = scores.unionByName(kept)
-        target = f"{scores_path}/scores/{attempt}"
-        scores.select("*", month).write.partitionBy("month").parquet(target)
-        written = spark.read.schema(f"{SCORES}, month string").parquet(target).select("month").distinct().collect()
-        folders |= {r.month: f"{target}/month={r.month}" for r in written}
-        table.commit(spark, scores_path, batch_id, attempt, folders)
-
-    return write
-
-
 def start(
     spark: SparkSession,
     source_path: str,
@@ -82,17 +44,18 @@ def start(
 ) -> StreamingQuery:
     """Process the reading files that have arrived in ``source_path``, then stop. A later
     start with the same paths goes on from the saved progress."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (
-        reader.parquet(source_path).select("meter_id", "ts", "kw")
-        .writeStream.foreachBatch(score_batch(profiles_path, scores_path, models_path))
-        .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start()
+
+    def score(batch_session: SparkSession, changed_path: str, batch_id: int) -> None:
+        changed = batch_session.read.schema(table.PROFILES).parquet(changed_path)
+        scores = score_days(valid_days(changed), stores.read_models(batch_session, models_path))
+        per_day = scores.groupBy("meter_id", "day").agg(F.collect_list(F.struct("model", "mean", "score", "prediction")).alias("scores"))
+        table.append_batch(changed.select("meter_id", "day").join(per_day, ["meter_id", "day"], "left"), scores_path, batch_id)
+
+    return table.start(
+        spark, source_path, profiles_path, checkpoint_path, files_per_batch=files_per_batch, schema=schema, then=score
     )
 
 
 def read_scores(spark: SparkSession, scores_path: str) -> DataFrame:
-    """The results after the last committed batch, one row per day and model."""
-    folders = list(table.month_folders(spark, table.commits(spark, scores_path)).values())
-    return spark.read.schema(SCORES).parquet(*folders) if folders else spark.createDataFrame([], SCORES)
+    """The results after the last batch, one row per day and model."""
+    return table.newest(spark, scores_path, SCORES).select("meter_id", "day", F.inline("scores"))

@@ -1,6 +1,6 @@
-"""The streaming profile job: two waves of reading files with a stop and a
-restart in between, a reading that arrives a wave late, and a batch written
-twice, give the same profiles as the batch job over all readings."""
+"""The streaming jobs: waves of reading files with a stop and a restart in between,
+readings that arrive a wave late, and a batch written twice, give the same rows as the
+batch jobs over all readings."""
 
 import datetime as dt
 import math
@@ -73,32 +73,12 @@ def test_streamed_profiles_equal_the_batch_job(spark):
     assert _same(got, want)
     assert got[("M1", dt.date(2016, 3, 1))][0][0] == 3.0
 
-    # A committed batch that runs again changes nothing; one that stopped before its
-    # marker was complete isn't read, and its re-run counts once.
-    merge = streaming.merge_batch(table)
-    merge(spark.createDataFrame(WAVE_2, SCHEMA), 1)
-    root = table.removeprefix("file:")
-    half_done = f"{root}/commits/batch-2/stopped"
-    shutil.copytree(f"{root}/commits/batch-0", half_done, ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
-    again = _as_dict(streaming.read_profiles(spark, table).select("meter_id", "day", "power", "n_hours"))
-    assert _same(again, want)
-    merge(spark.createDataFrame([("M1", _t(1, 0, 50), 7.0)], SCHEMA), 2)
-    later = _as_dict(streaming.read_profiles(spark, table).select("meter_id", "day", "power", "n_hours"))
-    assert later[("M1", dt.date(2016, 3, 1))][0][0] == 4.0 and len(later) == len(want)
-
-
-def test_late_rows_need_no_state(spark):
-    inbox = session.new_table_path(spark, "inbox_state").removeprefix("file:")
-    os.makedirs(inbox)
-    _write_wave(spark, WAVE_1, inbox, "w1")
-    query = streaming.start(
-        spark, inbox, session.new_table_path(spark, "streamed_state"),
-        session.new_table_path(spark, "streamed_state_checkpoint"),
-        schema=spark.createDataFrame([], SCHEMA).schema,
-    )
-    query.awaitTermination()
-    progress = query.lastProgress or {}
-    assert not progress.get("stateOperators")
+    # Only the meter-days that a wave changed are written, and a batch that runs again
+    # or stopped half-way changes nothing.
+    second = spark.read.parquet(f"{table}/batch=1")
+    assert {(r.meter_id, r.day.day) for r in second.collect()} == {("M1", 1), ("M1", 3), ("M2", 2)}
+    streaming.append_batch(second.drop("attempt").limit(1), table, 1)
+    assert _same(_as_dict(streaming.read_profiles(spark, table)), want)
 
 
 def test_streamed_scores_belong_to_the_final_profiles(spark):
