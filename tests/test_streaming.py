@@ -5,6 +5,7 @@ batch jobs over all readings."""
 import datetime as dt
 import math
 import os
+import random
 import shutil
 
 from meterlens import session
@@ -13,6 +14,7 @@ from meterlens.plans import detection as jobs
 from meterlens.sources import stores
 from meterlens.streaming import daily_profiles as streaming
 from meterlens.streaming import detection as scoring
+from meterlens.streaming import silence
 
 
 def _t(day, hour, minute=0):
@@ -32,9 +34,9 @@ WAVE_2 = [
 SCHEMA = "meter_id string, ts timestamp_ntz, kw double"
 
 
-def _write_wave(spark, rows, inbox, name):
+def _write_wave(spark, rows, inbox, name, schema=SCHEMA):
     staged = session.new_table_path(spark, f"wave_{name}")
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(staged)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
     for f in spark.read.parquet(staged).inputFiles():
         src = f.removeprefix("file:")
         shutil.copy(src, f"{inbox}/{name}-{src.rsplit('/', 1)[1]}")
@@ -107,3 +109,48 @@ def test_streamed_scores_belong_to_the_final_profiles(spark):
     got = table(scoring.read_scores(spark, paths[1]))
     assert got == table(scoring.score_days(final, stores.read_models(spark, models)))
     assert {day for day, _ in got} == {15, 16, 17, 19, 20} and len(got) == 15
+
+
+def brute_force_silences(lines, quiet=dt.timedelta(days=3)):
+    """Silent spans of one table, from the state at every moment that can change it."""
+    end, found = max(loaded for _, _, loaded in lines), set()
+    for meter in {m for m, _, _ in lines}:
+        own = [(ts, loaded) for m, ts, loaded in lines if m == meter and ts is not None and ts <= loaded]
+        moments = sorted({t for ts, loaded in own for t in (loaded, ts + quiet) if min(x for _, x in own) <= t <= end})
+        since = None
+        for t in moments:
+            silent = not any(ts > t - quiet for ts, loaded in own if loaded <= t)
+            if silent and since is None:
+                since = t
+            elif not silent and since is not None:
+                found.add((meter, since, t))
+                since = None
+        if since is not None:
+            found.add((meter, since, None))
+    return found
+
+
+def test_silent_meters_are_found_in_any_batches(spark):
+    # Made-up arrivals: meters with gaps, late lines, lines without a time and from the future.
+    draw, start = random.Random(3), dt.datetime(2016, 3, 20)
+    lines = []
+    for meter in range(12):
+        at = start + dt.timedelta(days=draw.randrange(4))
+        for _ in range(draw.randrange(1, 12)):
+            at += dt.timedelta(hours=draw.choice([6, 24, 24, 72, 100, 200]))
+            late = dt.timedelta(hours=draw.choice([0, 1, 5, 5, 71, 72, 90]))
+            lines.append((f"M{meter}", draw.choice([at - late] * 8 + [None, at + late + dt.timedelta(1)]), at))
+    lines += [("M0", None, max(x for _, _, x in lines) + dt.timedelta(days=1))]
+    lines.sort(key=lambda r: (r[2], r[0]))
+    lines += [lines[-1]]
+    schema = "meter_id string, ts timestamp_ntz, loaded_at timestamp_ntz"
+    inbox, table, checkpoint = (session.new_table_path(spark, n) for n in ("silent_inbox", "silences", "silent_checkpoint"))
+    inbox = inbox.removeprefix("file:")
+    os.makedirs(inbox)
+    cuts = [0, 7, 20, 21, 50, len(lines)]
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        _write_wave(spark, lines[a:b], inbox, f"w{i}", schema)
+        if i != 1:  # two waves of files in one run
+            silence.start(spark, inbox, table, checkpoint, files_per_batch=1, schema=spark.createDataFrame([], schema).schema).awaitTermination()
+    found = [tuple(r) for r in silence.read_silences(spark, table).collect()]
+    assert len(found) == len(set(found)) and set(found) == brute_force_silences(lines)
