@@ -3,11 +3,13 @@
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meterlens import session
 from meterlens.functions.arrays import parse_power_text
 from meterlens.models import kmeans, trees
+from meterlens.plans import results
 from meterlens.sources import meter_files, profile_csv
 
 
@@ -45,3 +47,17 @@ def test_no_cluster_is_empty_when_days_differ_by_rounding():
     X = np.array([[0.3] * 28, [0.1 + 0.2] * 28, [5.0] * 28, [5.0] * 28, [0.3] * 28, [5.0] * 28])
     for k in (2, 3):
         assert np.bincount(kmeans.fit(X, k)[1], minlength=k).min() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approximate_quartiles_are_values_near_their_rank(spark, folder):
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    flat = spark.read.parquet(f"{tables_dir}/flat_results.parquet").toPandas()
+    rows = results.approx_metrics_quartiles(spark, tables_dir).collect()
+    assert len(rows) == 9
+    for r in rows:
+        own = np.sort(flat[r.metric].dropna().to_numpy())
+        assert r.n == len(own) > 0
+        for q, value in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            low, high = np.searchsorted(own, value), np.searchsorted(own, value, "right") - 1
+            assert own[low] == value and low - 0.01 * r.n - 1 <= q * (r.n - 1) <= high + 0.01 * r.n + 1
