@@ -1,21 +1,23 @@
 """Main text of web pages, with templates deduced from pages of the same host.
 
-The tokens of a page are its containers (element, class and id, with their parents).
-Containers that occur equally often on every page of a host form an equivalence class.
-A class that covers the host with one occurrence a page is valid, and nested by their
-paths the valid containers are the host's template. Its slots are what the containers
-hold directly. A slot whose text never changes, or that is mostly links, belongs to the
-template. The remaining slots hold the page's own text, less the parts whose element
-or name marks them as menus, adverts, comments and the like.
-
-Words are no tokens here: copies of one article on a host would make it a template.
+The tokens of a page are its containers (element, class and id, below their parents) and
+the text blocks that these hold. Tokens that occur on the same pages of a host form an
+equivalence class. A class of two or more tokens on enough pages is valid, and it nests
+in the page by its containers: a block in one class with its container stands wherever
+the container does, so it is template text, also inside an article. The other blocks fill
+the slots of the template. Among the slots, elements and names are hints that tell the
+article from menus, adverts, comments and the like.
+
+Where most text of a class's pages never changes, the pages are copies of one article,
+and the class is no template.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,26 +37,36 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 CONTAINERS = frozenset("body main article section div header footer nav aside form ul ol table dialog figure details".split())
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dl dt dd tr pre blockquote address hr figcaption summary fieldset legend caption".split())
 MAIN_TAGS = frozenset(("main", "article"))
+#: The page itself, the container of all others.
+ROOT = 0
 #: Elements and words in class, id or role that never hold article text.
-SIDE_TAGS = frozenset("nav aside footer form dialog button".split())
+SIDE_TAGS = frozenset("nav aside footer form dialog".split())
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|sidebar|aside|widgets?|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|"
     r"comments?|replies|disqus|related|recommended|pagination|contentinfo|complementary|masthead)(?:$|[\s_-])",
     re.I,
 )
+#: The sections of an article are named for their subjects; only these names still count there.
+SIDE_SECTIONS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|replies|disqus|related|recommended|newsletter)(?:$|[\s_-])", re.I)
 
 
-@dataclass
+def token_key(path: int, text: str) -> int:
+    """A token below the container ``path``: another container or a text block."""
+    import xxhash
+
+    return xxhash.xxh64_intdigest(f"{path} {text}") - (1 << 63)
+
+
+@dataclass(slots=True)
 class Slot:
-    """A container on one page: what it directly holds, and how it is judged."""
+    """A container on one page, and how its element and names are judged."""
 
-    path: str
+    path: int
     tag: str
     side: bool
     main: bool
     fenced: bool = False
-    pieces: list[str] = field(default_factory=list)
     link_chars: int = 0
 
 
@@ -62,28 +74,34 @@ def read_page(source: str) -> tuple[list[Slot], list[tuple[Slot, str]]]:
     """A page's containers, and its text blocks in page order with their container.
 
     Elements that are never closed end with their parent; a stray end tag is ignored.
+    Buttons hold no text. Time and memory grow with the page, however deep it nests.
     """
-    root = Slot("", "", False, False)
+    root = Slot(ROOT, "", False, False)
     slots, stack, blocks = [root], [root], []
+    still_open: Counter[str] = Counter()
     text: list[str] = []
-    links = position = 0
+    links = position = button = 0
+
+    def add(piece: str) -> None:
+        if piece and not button:
+            text.append(piece)
+            stack[-1].link_chars += len(piece) * links
 
     def finish() -> None:
         block = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if block:
             blocks.append((stack[-1], block))
-            stack[-1].pieces.append(block)
 
     for m in MARKUP.finditer(source):
-        piece = source[position : m.start()]
+        add(source[position : m.start()])
         position = m.end()
-        if piece:
-            text.append(piece)
-            stack[-1].link_chars += len(piece) * (links > 0)
         tag = (m["tag"] or "").lower()
         if tag == "a":
             links = 0 if m["end"] else 1
+        elif tag == "button":
+            button = 0 if m["end"] else len(stack)
+            text.append(" ")
         elif tag in ("br", "td", "th", "img", "option", "input"):
             text.append(" ")
         if tag not in BLOCKS:
@@ -93,103 +111,119 @@ def read_page(source: str) -> tuple[list[Slot], list[tuple[Slot, str]]]:
         if tag not in CONTAINERS:
             continue
         if m["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            while still_open[tag]:
+                closed = stack.pop().tag
+                still_open[closed] -= 1
+                if closed == tag:
+                    break
+            if len(stack) < button:
+                button = 0
             continue
         above = stack[-1]
         names = " ".join(n.strip("\"'") for n in NAMES.findall(m["attributes"]))
-        named = tag != "body" and tag not in MAIN_TAGS and bool(SIDE_NAMES.search(names))
+        side_names = SIDE_SECTIONS if tag == "section" and above.main else SIDE_NAMES
+        named = tag != "body" and tag not in MAIN_TAGS and bool(side_names.search(names))
         own_side = tag in SIDE_TAGS or tag == "header" and not above.main or named
         is_main = not own_side and (tag in MAIN_TAGS or names.lower() == "main")
         # An article inside a page-wide form, header or named container is still the article,
         # but not one inside a menu, an aside or the like, or a comment below an article.
         fenced = above.fenced or tag in SIDE_TAGS and tag != "form" or own_side and above.main
         side = own_side or above.side and not (is_main and not fenced)
-        slot = Slot(f"{above.path}/{tag}.{re.sub(r'[0-9]+', '', names)}", tag, side, is_main or above.main, fenced)
+        path = token_key(above.path, f"<{tag} {re.sub(r'[0-9]+', '', names)}>")
+        slot = Slot(path, tag, side, is_main or above.main, fenced)
         slots.append(slot)
         stack.append(slot)
-    text.append(source[position:])
+        still_open[tag] += 1
+    add(source[position:])
     finish()
     return slots, blocks
 
 
 def main_text(source: str, template: frozenset[int] = frozenset()) -> str:
-    """The text blocks of the remaining slots, joined by two line feeds."""
-    slots, blocks = read_page(source)
-    has_main = any(s.main and not s.side and s.pieces for s in slots)
-    kept = [b for s, b in blocks if not s.side and (s.main if has_main else not template or path_key(s.path) not in template)]
-    return "\n\n".join(kept)
-
-
-def path_key(path: str) -> int:
-    import xxhash
-
-    return xxhash.xxh64_intdigest(path) - (1 << 63)
+    """The text blocks in the slots of the template, joined by two line feeds.
 
+    Text in main and article elements goes before other text, unless there is over twice
+    as much of the other: then the elements hold teasers.
+    """
+    own = [(s, b) for s, b in read_page(source)[1] if not s.side]
+    if template:
+        own = [(s, b) for s, b in own if s.path not in template and token_key(s.path, b) not in template]
+    chars = [sum(len(b) for s, b in own if s.main == main) for main in (False, True)]
+    in_main = chars[1] > 0 and 2 * chars[1] >= chars[0]
+    return "\n\n".join(b for s, b in own if s.main == in_main)
 
-def _slot_rows(batch: pa.RecordBatch) -> list:
-    """One row per page and container path, with its occurrences on the page."""
-    import xxhash
 
+def _token_rows(batch: pa.RecordBatch) -> list:
+    """One row per page and token outside the parts that names and elements rule out."""
     rows = []
     for host, page, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-        merged: dict[str, list] = {}
-        for s in read_page(source)[0]:
-            entry = merged.setdefault(s.path, [0, 0, 0, s.side or s.main, ""])
-            entry[0] += 1
-            entry[1] += sum(map(len, s.pieces))
-            entry[2] += s.link_chars
-            entry[4] += "\n".join(s.pieces)
-        for path, (times, chars, link_chars, judged, text) in merged.items():
-            vector = path_key(f"{page} {times}")
-            rows.append((host, path_key(path), times, vector, chars, link_chars, judged, path_key(text)))
-    return [list(c) for c in zip(*rows, strict=True)] or [[]] * 8
-
-
-def host_templates(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """Per ``host``, the keys of the slots (``template``) that belong to its template.
-
-    ``pages`` has ``host``, ``page`` and ``html``. Hosts with fewer than ``min_pages``
-    pages show no pattern and get no template. A slot with half of a host's text or
-    more is never taken for template text.
+        slots, blocks = read_page(source)
+        own = [(s, b) for s, b in blocks if not s.side]
+        page_chars = sum(len(b) for _, b in own)
+        tokens: dict[int, list[int]] = {}
+        for s in slots:
+            if not s.side:
+                tokens.setdefault(s.path, [s.path, 0, 0])[2] += 0 if s.main else s.link_chars
+        for s, b in own:
+            tokens[s.path][1] += len(b)
+            tokens.setdefault(token_key(s.path, b), [s.path, 0, 0])[1] += len(b)
+        rows += [(host, page, token, *counts, page_chars) for token, counts in tokens.items()]
+    return [list(c) for c in zip(*rows, strict=True)] or [[]] * 7
+
+
+def host_templates(pages: DataFrame, scratch: Scratch, min_pages: int = 5, min_share: float = 0.02) -> DataFrame:
+    """Per ``host``, the tokens that are its template text (``template``).
+
+    ``pages`` has ``host``, ``page`` (a hash) and ``html``. A class needs ``min_pages``
+    pages, as on fewer a repeated line is no evidence, and ``min_share`` of the host's
+    pages. So a template holds at most ``1 / min_share`` times the tokens of a mean page.
+    Outside main elements, containers that are mostly links belong to the template too.
     """
-    fields = "host string, path long, times int, vector long, chars long, link_chars long, judged boolean, text long"
-    found = common.map_batches(pages.select("host", "page", "html"), fields, lambda: _slot_rows)
-    tokens = found.groupBy("host", "path").agg(
-        F.count("*").alias("pages"), F.sum("times").alias("times"), F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"),
-        F.sum("link_chars").alias("link_chars"), F.max("judged").alias("judged"), (F.min("text") == F.max("text")).alias("constant"),
+    fields = "host string, page long, token long, path long, chars long, link_chars long, page_chars long"
+    found = common.map_batches(pages.select("host", "page", "html"), fields, lambda: _token_rows)
+    tokens = found.groupBy("host", "token", "path").agg(
+        F.count("*").alias("pages"), F.bit_xor("page").alias("vector"), F.sum("chars").alias("chars"),
+        F.sum("link_chars").alias("link_chars"), F.sum("page_chars").alias("page_chars"),
     )
-    classes = tokens.groupBy("host", "vector", "pages", "times").agg(
-        F.count("*").alias("members"), F.collect_list(F.struct("path", "chars", "link_chars", "judged", "constant")).alias("slots")
+    frequent = scratch.materialize(tokens.where(F.col("pages") >= min_pages), "page_tokens")
+    hosts = frequent.where(F.col("token") == ROOT).select("host", F.col("pages").alias("host_pages"))
+    spread = frequent.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
+    # All tokens of a class stand on the same pages, so a class is no longer than a page.
+    classes = spread.groupBy("host", "vector", "pages").agg(
+        F.collect_list(F.struct("token", "path", "chars", "link_chars")).alias("tokens"),
+        F.sum(F.when(F.col("token") != F.col("path"), F.col("chars")).otherwise(0)).alias("fixed_chars"),
+        F.max("page_chars").alias("page_chars"),
     )
-    valid = (F.col("members") > 1) & (F.col("pages") == F.col("times")) & (F.col("pages") >= min_pages)
-    hosts = tokens.groupBy("host").agg(F.sum("chars").alias("host_chars"))
-    slots = classes.where(valid).select("host", F.inline("slots")).join(hosts, "host")
-    fixed = F.col("constant") | (F.col("link_chars") > 0.6 * F.col("chars"))
-    own = slots.where(~F.col("judged") & (F.col("chars") > 0) & (F.col("chars") < 0.5 * F.col("host_chars")) & fixed)
-    return own.groupBy("host").agg(F.collect_list("path").alias("template"))
+    containers = "transform(filter(tokens, t -> t.token = t.path), t -> t.path)"
+    fixed = "t.token <> t.path AND array_contains(containers, t.path) AND 2 * fixed_chars < page_chars"
+    linked = "t.token = t.path AND t.link_chars > 0.6 * t.chars AND 2 * t.chars < page_chars"
+    nested = classes.where("size(tokens) > 1").withColumn("containers", F.expr(containers))
+    chosen = nested.select("host", F.explode(F.expr(f"filter(tokens, t -> ({fixed}) OR ({linked}))")).alias("t"))
+    return chosen.groupBy("host").agg(F.collect_list("t.token").alias("template"))
 
 
 def extract_text(
     pages: DataFrame, scratch: Scratch, html_column: str = "html", url: str = "url", keep: list[str] | None = None,
-    broadcast_hosts: int = 100_000,
+    broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Add ``text`` and ``n_chars`` (code points) to every page.
 
     Character references are decoded, white space inside a block becomes one blank, and
     blocks are joined by two line feeds. A NULL, empty or text-free page gives an empty
-    text. Pages without a readable host are read without a template. Templates go to all
-    workers while at most ``broadcast_hosts`` hosts have one, and by a join beyond that.
+    text. Pages without a readable host are read without a template. Repeated pages count
+    as pages of their own and get equal texts; very long ones are read whole. Templates go
+    to all workers while they take at most ``broadcast_bytes``, and by a join beyond that.
     """
     host = F.lower(F.regexp_extract(F.col(url), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
     known = pages.select(host.alias("host"), F.xxhash64(url, html_column).alias("page"), F.col(html_column).alias("html"))
-    templates = scratch.materialize(host_templates(known.where("host <> '' AND html IS NOT NULL")), "host_templates")
-    if templates.count() <= broadcast_hosts:
+    found = host_templates(known.where("host <> '' AND html IS NOT NULL"), scratch)
+    templates = scratch.materialize(found.toDF("_host", "_template"), "host_templates")
+    size = templates.agg(F.sum(F.octet_length("_host") + 8 * F.size("_template") + 64)).first()[0] or 0
+    if size <= broadcast_bytes:
         templates = F.broadcast(templates)
     names = [c for c in (pages.columns if keep is None else keep) if c.lower() not in ("text", "n_chars")]
     source = pages.select(*names, host.alias("_host"), F.col(html_column).alias("_html"))
-    joined = source.join(templates.withColumnRenamed("host", "_host"), "_host", "left")
+    joined = source.join(templates, "_host", "left")
 
     def start():
         def work(rows: list[dict]) -> list[list]:
@@ -198,7 +232,7 @@ def extract_text(
 
         return work
 
-    page = F.struct(F.col("_html").alias("html"), "template").alias("_page")
+    page = F.struct(F.col("_html").alias("html"), F.col("_template").alias("template")).alias("_page")
     return common.add_columns(joined.select(*names, page), "_page", "text string, n_chars long", start, names)
 
 

@@ -136,6 +136,10 @@ def test_repeated_passages_equal_brute_force(texts, scratch):
     ("<body><div class='cookie-notice'>C</div><div><p>Text</p><script>var t='</p>'</script></div><div id=comments><p>Hi</div>", "Text"),
     ("<div class='content has-sidebar'><div><article><p>Text</article></div><div>Side</div></div>", "Text"),
     ("<article class=category-social><p>Text<div class=comments><article>Hi</article></div></article><aside><article>Ad</article></aside>", "Text"),
+    ("<article><p>Text <button>Share</button>goes on</p><button><div>Like</div></button><p>End</article>", "Text goes on\n\nEnd"),
+    ("<div><p>The page's own long text, all of it</p></div><article>Read more</article>", "The page's own long text, all of it"),
+    ("<article><section class=search><p>How search works</section><section class=comments>Hi</section></article>", "How search works"),
+    ("<div>" * 50_000 + "Deep" + "</section>" * 50_000, "Deep"),
 ])
 def test_main_text(page, text):
     assert page_text.main_text(page or "") == text
@@ -148,6 +152,22 @@ def test_constant_slots_are_template(spark, scratch):
     assert {r.text for r in found.collect()} == {f"Own text number {i} is here" for i in range(6)}
 
 
+def test_template_text_inside_articles(spark, scratch):
+    # Made-up pages: a notice in every article, with and without a container of its own. One
+    # host has six copies of an article, one has too few pages to show a pattern.
+    notice = "<body><article><div class=z>Notice: we moved</div><div><p>{0}</p></div><div><p>Call us now</p></div></article></body>"
+    own = ["Report number %d about the weather and the harvest of the year" % i for i in range(6)]
+    pages = [(f"https://many.example/{i}", notice.format(t), "x") for i, t in enumerate(own)]
+    pages += [(f"https://copies.example/{i}", f"<article><h1>Title</h1><p>{own[0]}</p></article>", "x") for i in range(6)]
+    pages += [("https://few.example/1", notice.format(own[0]), "x"), ("no address", None, None), (None, "<p>Text", None)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "url string, html string, template string"), scratch)
+    text = {r.url: r.text for r in found.collect()}
+    assert [text[f"https://many.example/{i}"] for i in range(6)] == own
+    assert all(text[f"https://copies.example/{i}"] == f"Title\n\n{own[0]}" for i in range(6))
+    assert text["https://few.example/1"] == f"Notice: we moved\n\n{own[0]}\n\nCall us now"
+    assert text["no address"] == "" and text[None] == "Text"
+
+
 def test_signatures_follow_edits(texts):
     rows = {r.doc_id: r for r in edit_signatures.compare_with_edits(texts).collect()}
     assert rows[2].fingerprint == rows[3].fingerprint and rows[3].n_chars == 0
