@@ -1,10 +1,12 @@
 """Fingerprints that follow edit distance: order min-hash in Spark expressions.
 
-A text's k-mers are pairs of neighbouring words, numbered by occurrence so that
-repeats count. Hashes deal the numbered k-mers to ``SLOTS`` slots; each slot keeps its
+A text's k-mers are pairs of neighbouring words, numbered by occurrence so that repeats
+count. A run without white space is one word for its first ``LONG_WORD`` characters and
+one for each character after these, so texts in scripts that don't part words are compared
+by pairs of characters. Hashes deal the numbered k-mers to 64 slots; each slot keeps its
 two smallest in the order in which they stand in the text and hashes that tuple. Moved,
-inserted and deleted passages change tuples, so the share of equal tuples falls with
-the edits between two texts.
+inserted and deleted passages change tuples, so the share of equal tuples falls with the
+edits between two texts.
 
 Everything is built from array functions. Numbers that must stay together are packed
 into one bigint (hash above, word position below), because arrays of bigint sort fast.
@@ -22,6 +24,9 @@ from meterlens.llm import common
 PLACE = (1 << 28) - 1
 HASH = ~PLACE
 SLOT_BITS = 6
+LONG_WORD = 24
+SPACE = r" \\t\\n\\x0B\\f\\r"  # ASCII white space, escaped for a regular expression in SQL
+WORD_ENDS = f"[{SPACE}]+|(?<=[^{SPACE}]{{{LONG_WORD}}})(?=[^{SPACE}])"
 STEPS = ",".join(str(1 << i) for i in range(27, -1, -1))
 
 
@@ -36,10 +41,10 @@ def _slot(value: str) -> str:
 def signature(text: str) -> Column:
     """The order min-hash of SQL expression ``text``: one int per slot in use.
 
-    Words are split at ASCII white space. An empty text counts as one empty word.
+    Words end at ASCII white space, or as above. An empty text counts as one empty word.
     """
     pair = f"(xxhash64(x, get(w, i + 1)) & {HASH}L) | least(i, {PLACE})"
-    pairs = _with(f"split({text}, '[ \\\\t\\\\n\\\\x0B\\\\f\\\\r]+')", "w", f"sort_array(transform(w, (x, i) -> {pair}))")
+    pairs = _with(f"split({text}, '{WORD_ENDS}')", "w", f"sort_array(transform(w, (x, i) -> {pair}))")
     # Equal pairs now stand together; a binary search counts those before each one.
     same = f"(get(s, i - r - b) & {HASH}L) = (v & {HASH}L)"
     earlier = f"aggregate(array({STEPS}), 0, (r, b) -> if({same}, r + b, r))"

@@ -1,13 +1,16 @@
 """Text operators against whole-text libraries and brute force, on made-up rows."""
 
+import collections
 import hashlib
 import os
 import random
 import re
 import string
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 
 from meterlens.llm import (
     byte_bpe, decontamination, edit_signatures, language, page_text, quality, repeated_passages, secret_scan, simhash, token_counts,
@@ -180,6 +183,50 @@ def test_signatures_follow_edits(texts):
     assert edit_signatures.compare_with_edits(texts.limit(0)).count() == 0
 
 
+def chained_hash(*values):
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v, seed=seed)
+    return seed
+
+
+def plain_signature(text):
+    """The order min-hash of a text, one number at a time."""
+    def mix(*values):
+        return chained_hash(*values) >> 28 << 28
+
+    words = re.split(r"[ \t\n\x0b\f\r]+|(?<=[^ \t\n\x0b\f\r]{24})(?=[^ \t\n\x0b\f\r])", text)
+    seen, slots = collections.Counter(), collections.defaultdict(list)
+    for place, pair in enumerate(zip(words, words[1:] + [None])):
+        pair = mix(*(w.encode() for w in pair if w is not None))
+        value = mix(struct.pack("<Q", pair), struct.pack("<i", seen[pair]))
+        seen[pair] += 1
+        slots[value >> 58].append((value, place))
+    entries = set()
+    for slot, values in slots.items():
+        in_order = sorted(sorted(values)[:2], key=lambda v: v[1])
+        entries.add(slot << 25 | chained_hash(*(struct.pack("<Q", v) for v, _ in in_order)) & (1 << 25) - 1)
+    return entries
+
+
+def test_signatures_equal_a_plain_version(spark):
+    # Made-up texts: words, repeats, a text without white space, one long run, and odd ones.
+    draw = random.Random(4)
+    texts = [" ".join(draw.choices(["ab", "cd", "ef", "gh", "ij" * 20], k=n)) for n in (1, 2, 30, 300)]
+    texts += ["".join(chr(0x4E00 + draw.randrange(800)) for _ in range(600)), "x" * 3000, "", " a\t\nb "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in edit_signatures.compare_with_edits(docs).collect()}
+    for i, text in enumerate(texts):
+        third, after = len(text) // 3, texts[i - 1]
+        edited = text[: len(text) - third] + after[:third]
+        own, changed, following = map(plain_signature, (text, edited, after))
+        found = rows[i].fingerprint
+        assert {int(found[k : k + 8], 16) for k in range(0, len(found), 8)} == own
+        assert rows[i].near_edited == pytest.approx(len(own & changed) / max(len(own), len(changed)))
+        assert rows[i].near_next == pytest.approx(len(own & following) / max(len(own), len(following)))
+    assert 0.2 < rows[4].near_edited < 1 and rows[4].near_next < 0.1
+
+
 def test_secrets_are_masked_and_numbers_stay(spark, scratch):
     # Made-up values, none of them a real credential.
     rows = [(i, f'set token = "{hashlib.sha1(b"%d" % i).hexdigest()}" now', "src", 9) for i in range(20)]
