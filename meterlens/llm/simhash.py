@@ -70,6 +70,8 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
     With h + l = max_bits - 1, a near pair differs in at most h bits of the high half
     or at most l bits of the low one. A distance of 2 is met half-way: each side lists
     the values one bit away. The join condition accepts one meeting point per pair.
+    Both sides are many times larger than ``fingerprints``, which Spark's size estimate
+    doesn't see; the hint keeps it from broadcasting one.
     """
     if not 1 <= max_bits <= 5:
         raise ValueError("max_bits must be from 1 to 5")
@@ -89,7 +91,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         )
     )
     on = F.expr(f"l.key = r.key AND a < b AND bit_count(a ^ b) <= {max_bits} AND ({meets})")
-    return left.alias("l").join(right.alias("r"), on).select("a", "b")
+    return left.alias("l").hint("merge").join(right.alias("r"), on).select("a", "b")
 
 
 def near_duplicate_groups(

@@ -88,6 +88,11 @@ def test_near_fingerprints_equal_brute_force(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_near_fingerprints_never_broadcasts_its_lookup_values(spark):
+    pairs = simhash.near_fingerprints(spark.range(1000).toDF("fingerprint"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicate_groups(texts, scratch):
     groups = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicate_groups(texts, scratch).collect()}
     assert groups[2] == groups[3] == groups[4] == (0, 2) and groups[6][1] == 1 and groups[8][1] == 8
