@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from compare import compare
 
@@ -46,6 +48,22 @@ def test_a_meter_that_reports_half_is_found(spark):
     assert hidden_load.hidden_loads(hourly.limit(0), "all").count() == 0
 
 
+def test_load_products_need_little_memory_for_many_hours():
+    hours, meters = 5000, 60
+    kw = np.random.default_rng(5).uniform(0, 2, (hours, meters))
+    loads = pa.StructArray.from_arrays([pa.array([f"m{m}" for m in range(meters)] * hours), pa.array(kw.ravel())], ["meter_id", "kw"])
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(hours + 1) * meters, pa.int32()), loads)
+    batch = pa.record_batch({"total": kw.sum(axis=1) + 1, "loads": lists})
+    tracemalloc.start()
+    [found] = hidden_load.load_products(iter([batch]), {f"m{m}": m for m in range(meters)})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    table = np.zeros((meters, meters + 3))
+    table[found["one"].to_numpy(), found["two"].to_numpy()] = found["value"].to_numpy()
+    assert np.allclose(table, np.column_stack([kw.T @ kw, kw.sum(axis=0), np.full(meters, hours), kw.sum(axis=0)]))
+    assert peak < kw.nbytes
+
+
 def test_quantiles_of_any_months_stay_within_a_hundredth(spark):
     draw = np.random.default_rng(3)
     values = np.round(draw.gamma(2, 1, 60_000), 3)
