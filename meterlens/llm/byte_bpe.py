@@ -97,7 +97,7 @@ class Codec:
         share a character's bytes share its index."""
         lengths = np.fromiter((len(self.table[i]) for i in ids.tolist()), np.int64, len(ids))
         starts = np.cumsum(lengths) - lengths
-        character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80) - 1
+        character = np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80, dtype=np.int32) - 1
         return character[starts] if len(ids) else starts
 
 
@@ -122,7 +122,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, text: str = "text", keep: lis
 
         return work
 
-    return common.add_columns(docs, text, "token_ids array<int>, token_offsets array<int>", start, keep)
+    return common.add_columns(docs, text, "token_ids array<int>, token_offsets array<int>", start, keep, most_bytes=1 << 20)
 
 
 def decode_tokens(tokens: DataFrame, ranks_file: str, ids: str = "token_ids", keep: list[str] | None = None) -> DataFrame:

@@ -88,6 +88,14 @@ def test_near_fingerprints_equal_brute_force(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_token_offsets_take_four_bytes_each(vocabularies):
+    ranks = byte_bpe.read_ranks(f"{vocabularies}/{byte_bpe.RANKS}")
+    codec = byte_bpe.Codec(byte_bpe.tokenizer_json(ranks), ranks)
+    ids = codec.encode("Hé there")
+    offsets = codec.offsets(ids, "Hé there".encode())
+    assert offsets.dtype == np.int32 and offsets[0] == 0 and offsets[-1] == 2
+
+
 def test_near_fingerprints_never_broadcasts_its_lookup_values(spark):
     pairs = simhash.near_fingerprints(spark.range(1000).toDF("fingerprint"))
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
