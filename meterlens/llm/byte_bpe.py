@@ -65,21 +65,30 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> str
 
 
 class Codec:
-    """Encodes texts to ids and back. Each Python worker keeps one, with the pieces
-    encoded so far, from task to task."""
+    """Encodes texts to ids and back. Each Python worker keeps one, with the pieces that
+    came repeatedly, from task to task. Most pieces of a corpus come once, so a new one
+    waits among the ``recent`` ones and is kept when it comes again."""
 
-    def __init__(self, definition: str, ranks: dict[bytes, int], cache_entries: int = 500_000):
+    def __init__(self, definition: str, ranks: dict[bytes, int], cache_entries: int = 200_000, recent_entries: int = 50_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.table = {rank: token for token, rank in ranks.items()}
         self.pieces: dict[str, bytes] = {}
-        self.room = cache_entries
+        self.recent: dict[str, bytes] = {}
+        self.room, self.recent_room = cache_entries, recent_entries
 
     def _piece(self, piece: str) -> bytes:
+        ids = self.recent.get(piece)
+        if ids is not None:
+            if len(self.pieces) < self.room:
+                self.pieces[piece] = self.recent.pop(piece)
+            return ids
         ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= 64 and len(self.pieces) < self.room:
-            self.pieces[piece] = ids
+        if len(piece) <= 64:
+            if len(self.recent) >= self.recent_room:
+                self.recent.clear()
+            self.recent[piece] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

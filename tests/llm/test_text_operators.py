@@ -13,7 +13,7 @@ import pytest
 import xxhash
 
 from meterlens.llm import (
-    byte_bpe, decontamination, edit_signatures, language, page_text, quality, repeated_passages, secret_scan, simhash, token_counts,
+    byte_bpe, common, decontamination, edit_signatures, language, page_text, quality, repeated_passages, secret_scan, simhash, token_counts,
 )
 
 
@@ -96,6 +96,36 @@ def test_token_offsets_take_four_bytes_each(vocabularies):
     assert offsets.dtype == np.int32 and offsets[0] == 0 and offsets[-1] == 2
 
 
+def test_only_repeated_pieces_stay_in_memory(vocabularies):
+    ranks = byte_bpe.read_ranks(f"{vocabularies}/{byte_bpe.RANKS}")
+    definition = byte_bpe.tokenizer_json(ranks)
+    codec = byte_bpe.Codec(definition, ranks, cache_entries=2, recent_entries=3)
+    text = "so the cat and the dog and the cat saw the one odd zebra, the cat and the zebra"
+    ids = codec.encode(text)
+    assert codec.decode(ids) == text.encode() and (codec.encode(text) == ids).all()
+    assert set(codec.pieces) == {" the", " and"} and len(codec.recent) <= 3
+    assert (byte_bpe.Codec(definition, ranks).encode(text) == ids).all()
+
+
+def test_a_text_that_is_kept_goes_to_the_worker_once(texts):
+    def start():
+        return lambda values: [[len(v or "") for v in values]]
+
+    sized = common.add_columns(texts, "text", "n long", start)
+    assert sized.columns == [*texts.columns, "n"] and "_input_text" not in sized._jdf.queryExecution().analyzed().toString()
+    assert all(r.n == len(r.text or "") for r in sized.collect())
+    assert common.add_columns(texts, "text", "text long", start).where("text = 40000").count() == 1
+
+
+def test_texts_go_to_workers_in_small_batches(spark):
+    session = spark.newSession()
+    docs = session.range(0, 5000, 1, 1).selectExpr("id", "'a' AS text")
+    sizes = common.map_batches(docs, "n long", lambda: lambda batch: [[batch.num_rows]])
+    assert [r.n for r in sizes.collect()] == [1000] * 5
+    session.conf.set(common.BATCH_ROWS, 2500)
+    assert [r.n for r in common.map_batches(docs, "n long", lambda: lambda batch: [[batch.num_rows]]).collect()] == [2500] * 2
+
+
 def test_near_fingerprints_never_broadcasts_its_lookup_values(spark):
     pairs = simhash.near_fingerprints(spark.range(1000).toDF("fingerprint"))
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
